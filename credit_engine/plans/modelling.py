@@ -333,8 +333,8 @@ def bundle_for(spark: SparkSession, folder: str) -> str:
 
 
 def final_model_bundle(spark: SparkSession, folder: str) -> DataFrame:
-    run = new_run_folder(spark, "final_model_bundle")
-    return build_bundle(spark, folder, run)
+    """The kept features of the bundle trained on this folder (built if absent)."""
+    return spark.read.parquet(f"{bundle_for(spark, folder)}/features")
 
 
 def score_batch(spark: SparkSession, folder: str) -> DataFrame:
