@@ -246,3 +246,10 @@ def client_feature_report(spark: SparkSession, folder: str) -> DataFrame:
     return long.join(F.broadcast(desc), "feature", "left").select(KEY, "feature", "value_number", "value_text", "description")
 
 
+
+
+def load_history_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed copies of the eight raw tables, a quarantine per table, and the load report."""
+    from credit_engine.sources.load import load_tables
+
+    return load_tables(spark, folder, new_run_folder(spark, "load_history_tables"))
