@@ -292,3 +292,20 @@ def encoded_feature_table(spark: SparkSession, folder: str) -> DataFrame:
     train_a, test_a, _ = encoded_wide(spark, folder, run)
     feats = [c for c in train_a.columns if c not in (KEY, tb.LABEL)]
     return split_long(train_a, test_a, feats)
+
+
+def drop_collinear_wide_features(spark: SparkSession, folder: str, threshold: float = 0.9) -> DataFrame:
+    """Collinearity cut over the whole encoded training table; the listed columns are
+    dropped from both encoded tables, which are written."""
+    from credit_engine.operators.wide_correlation import collinear_drops_wide
+
+    run = new_run_folder(spark, "drop_collinear_wide_features")
+    train_a, test_a, _ = encoded_wide(spark, folder, run)
+    feats = [c for c in train_a.columns if c not in (KEY, tb.LABEL)]
+    names = logical_names(train_a)
+    drops = write_table(collinear_drops_wide(train_a, feats, threshold), run, "drops")
+    dropped = [r["feature"] for r in drops.select("feature").collect()]
+    write_table(train_a.drop(*dropped), run, "selected_train")
+    write_table(test_a.drop(*[c for c in dropped if c in test_a.columns]), run, "selected_test")
+    label = F.create_map(*[x for c in feats for x in (F.lit(c), F.lit(names[c]))])
+    return drops.select(label[F.col("feature")].alias("feature"), label[F.col("partner")].alias("partner"), "abs_corr")
