@@ -342,3 +342,14 @@ def score_batch(spark: SparkSession, folder: str) -> DataFrame:
     bundle = Bundle(spark, bundle_for(spark, folder))
     test = tb.read_table(spark, folder, tb.APPLICATION_TEST)
     return bundle.score(test, [KEY])
+
+
+def explain_local(spark: SparkSession, folder: str, samples: int = 500, top: int = 6, background_rows: int = 5000) -> DataFrame:
+    """The six strongest local reasons behind each test applicant's score."""
+    from credit_engine.operators.explain import explain_local as explain, quartile_edges
+
+    bundle = Bundle(spark, bundle_for(spark, folder))
+    train, test = tb.applicants(spark, folder)
+    background = sp.sample_n(train, KEY, background_rows, SEED)
+    edges = quartile_edges(background, bundle.features)
+    return explain(test, KEY, bundle.features, edges, bundle.score, samples, top, SEED)
