@@ -16,7 +16,7 @@ from credit_engine.operators import profile as pf
 from credit_engine.operators.aggregate import child_count
 from credit_engine.operators.columns import duplicate_columns, one_hot, storage_type_rules
 from credit_engine.operators.describe import describe_features, joined_descriptions
-from credit_engine.operators.selection import collinear_drops, missing_shares
+from credit_engine.operators.selection import missing_shares
 from credit_engine.plans.history import bureau_balance_features, bureau_numeric_features
 from credit_engine.sources import tables as tb
 from credit_engine.sources.storage import new_run_folder, write_table
@@ -66,14 +66,18 @@ def top_bureau_correlations(spark: SparkSession, folder: str, k: int = 5) -> Dat
 
 
 def collinear_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """|r| of every pair of numeric application columns (partition Gram sums)."""
+    from credit_engine.operators.wide_correlation import pair_table
+
     train = _train(spark, folder)
-    return pf.pair_correlations(train, pf.numeric_features(train))
+    return pair_table(train, pf.numeric_features(train))
 
 
 def drop_collinear_features(spark: SparkSession, folder: str, threshold: float = 0.9) -> DataFrame:
+    from credit_engine.operators.wide_correlation import collinear_drops_wide
+
     train = _train(spark, folder)
-    feats = pf.numeric_features(train)
-    return collinear_drops(pf.pair_correlations(train, feats), feats, threshold)
+    return collinear_drops_wide(train, pf.numeric_features(train), threshold)
 
 
 def class_feature_summary(spark: SparkSession, folder: str) -> DataFrame:
