@@ -120,32 +120,30 @@ def pair_correlations(df: DataFrame, features: Sequence[str]) -> DataFrame:
     return wide.select(stacked).select("p.feature_a", "p.feature_b", "p.abs_corr")
 
 
+def class_medians(df: DataFrame, label: str, features: Sequence[str]) -> DataFrame:
+    """(feature, cls, median): exact interpolated medians by bucketed ranks, so no task
+    holds all of one group's values."""
+    from credit_engine.operators.evaluation import exact_quantiles
+
+    long = df.select(
+        col(label).alias("cls"),
+        F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), col(f).cast("double").alias("v")) for f in features])).alias("p"),
+    ).select("cls", "p.feature", "p.v").where(F.col("v").isNotNull() & F.col("cls").isNotNull())
+    return exact_quantiles(long, ["feature", "cls"], "v", [0.5]).select("feature", "cls", F.col("quantile").alias("median"))
+
+
 def class_feature_summary(df: DataFrame, label: str, features: Sequence[str]) -> DataFrame:
     """Per feature: exact interpolated median among label 0 and label 1, and r with the label."""
-    y = col(label)
-    exprs = []
-    for i, f in enumerate(features):
-        x = col(f).cast("double")
-        exprs += [
-            F.median(F.when(y == 0, x)).alias(f"__m0_{i}"),
-            F.median(F.when(y == 1, x)).alias(f"__m1_{i}"),
-            pearson(x, y.cast("double")).alias(f"__r{i}"),
-        ]
-    wide = df.agg(*exprs)
-    stacked = F.explode(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(f).alias("feature"),
-                    F.col(f"__m0_{i}").alias("median_repaid"),
-                    F.col(f"__m1_{i}").alias("median_default"),
-                    F.col(f"__r{i}").alias("corr"),
-                )
-                for i, f in enumerate(features)
-            ]
-        )
-    ).alias("s")
-    return wide.select(stacked).select("s.*")
+    y = col(label).cast("double")
+    corr = df.agg(*[pearson(col(f).cast("double"), y).alias(f) for f in features]).unpivot(
+        [], [col(f) for f in features], "feature", "corr"
+    )
+    med = class_medians(df, label, features)
+    m0 = med.where(F.col("cls") == 0).select("feature", F.col("median").alias("median_repaid"))
+    m1 = med.where(F.col("cls") == 1).select("feature", F.col("median").alias("median_default"))
+    return corr.join(m0, "feature", "left").join(m1, "feature", "left").select(
+        "feature", "median_repaid", "median_default", "corr"
+    )
 
 
 def low_cardinality_columns(df: DataFrame, columns: Sequence[str], limit: int = 3) -> list[str]:
@@ -231,9 +229,10 @@ def median_density(df: DataFrame, label: str, features: Sequence[str]) -> DataFr
         F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), col(f).cast("double").alias("v")) for f in features])).alias("p"),
     ).select("cls", "p.feature", "p.v")
     classes = [r["cls"] for r in df.select(col(label).alias("cls")).where(F.col("cls").isNotNull()).distinct().collect()]
-    params = long.where(F.col("v").isNotNull()).groupBy("feature", "cls").agg(
-        F.median("v").alias("median"), F.count("v").alias("n"), F.stddev_samp("v").alias("s")
-    ).select(
+    spread = long.where(F.col("v").isNotNull()).groupBy("feature", "cls").agg(
+        F.count("v").alias("n"), F.stddev_samp("v").alias("s")
+    )
+    params = spread.join(class_medians(df, label, features), ["feature", "cls"], "left").select(
         "feature", "cls", "median", "n", "s", (F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2))).alias("h")
     )
     contrib = (
