@@ -32,18 +32,21 @@ _MASK = (1 << 64) - 1
 
 
 #: Up to this many blocks, an empty block is dealt out again; beyond, spare blocks make up for empty ones.
-_FEW_BLOCKS = 24
+_FEW_BLOCKS = 12
 
 
 def _spare_blocks(blocks: int, smallest: int) -> int:
     """Blocks to add so that a set of at least ``smallest`` items rarely has more empty ones than that."""
     spare = 0
-    while True:
+    while spare < 8 * blocks:
         total = blocks + spare
-        empty = total * math.exp(-smallest / total)
-        if spare >= empty + 4.5 * math.sqrt(empty) + 3:
-            return spare
+        share = math.exp(-smallest / total)
+        empty = total * share
+        spread = math.sqrt(empty * (1 - (1 + smallest / total) * share))
+        if spare >= empty + 4.5 * spread:
+            break
         spare += 1
+    return spare
 
 
 @lru_cache(maxsize=4096)
