@@ -20,13 +20,15 @@ from credit_engine.llm.tables import byte_views
 FEATURES = 1 << 15
 #: Rated documents used for fitting; more are thinned out by a hash of their text.
 FIT_DOCUMENTS = 20_000
+#: Share of the rated documents of a wanted grade that the selection may miss.
+MISSED = 0.005
 
 
 def word_vector(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashed words of a text and their damped counts, scaled to length one."""
+    """Hashed words of a text and their damped counts, smaller in long texts."""
     features, n = np.unique((word_hashes(text) >> np.uint64(36)).astype(np.int64) % FEATURES, return_counts=True)
     values = 1 + np.log(n)
-    return features, values / np.sqrt((values**2).sum()) if len(n) else values
+    return features, values / (values**2).sum() ** 0.25 if len(n) else values
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -41,20 +43,20 @@ def _vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class GradeModel:
-    """Word weights and ordered thresholds, fitted by gradient steps with momentum (Adam)."""
+    """Word weights and ordered thresholds, fitted by gradient descent with momentum."""
 
-    def __init__(self, grades: np.ndarray, rows: np.ndarray, features: np.ndarray, values: np.ndarray, steps: int = 400, rate: float = 0.1, penalty: float = 1e-5):
+    def __init__(self, grades: np.ndarray, rows: np.ndarray, features: np.ndarray, values: np.ndarray, steps: int = 300, rate: float = 3.0, penalty: float = 1e-5):
         self.levels = int(grades.max()) + 1 if len(grades) else 1
         self.weights, n = np.zeros(FEATURES), max(len(grades), 1)
         share = np.array([(np.sum(grades > k) + 1) / (n + 2) for k in range(self.levels - 1)])
         self.thresholds = np.sort(-np.log(share / (1 - share)))
-        rarity = np.log((n + 1) / (np.bincount(features, minlength=FEATURES) + 1)) + 0.1
-        self.rarity = rarity
-        values = values * rarity[features]
+        # Words of one or two rated documents say nothing about others.
+        self.known = np.bincount(features, minlength=FEATURES) > 2
+        values = values * self.known[features]
         # Rare grades count as much as common ones.
         balance = n / (self.levels * np.maximum(np.bincount(grades, minlength=self.levels), 1))[grades] if len(grades) else np.empty(0)
-        state = np.zeros((2, FEATURES + self.levels - 1))
-        for step in range(1, steps + 1 if self.levels > 1 else 1):
+        speed = np.zeros(FEATURES + self.levels - 1)
+        for _ in range(steps if self.levels > 1 else 0):
             score = np.bincount(rows, values * self.weights[features], len(grades))
             reached = _sigmoid(score[:, None] - self.thresholds)
             tail = np.concatenate([np.ones((len(grades), 1)), reached, np.zeros((len(grades), 1))], axis=1)
@@ -68,17 +70,20 @@ class GradeModel:
             gradient[:FEATURES] = np.bincount(features, values * slope[rows], FEATURES) + penalty * self.weights
             for k in range(self.levels - 1):
                 gradient[FEATURES + k] = np.sum(balance * ((grades == k + 1) * of_upper - (grades == k) * of_lower) / chance) / n
-            state[0] += 0.1 * (gradient - state[0])
-            state[1] += 0.01 * (gradient**2 - state[1])
-            move = rate * (state[0] / (1 - 0.9**step)) / (np.sqrt(state[1] / (1 - 0.99**step)) + 1e-8)
+            speed = 0.9 * speed + gradient
+            move = rate * speed
             self.weights -= move[:FEATURES]
             gaps = 1e-3 * np.arange(self.levels - 1)
             self.thresholds = np.maximum.accumulate(self.thresholds - move[FEATURES:] - gaps) + gaps
+        # A cut for each threshold that nearly all rated documents above it pass.
+        score = np.bincount(rows, values * self.weights[features], len(grades))
+        reached = _sigmoid(score[:, None] - self.thresholds)
+        self.cuts = [float(np.quantile(reached[grades > k, k], MISSED)) if (grades > k).any() else 0.5 for k in range(self.levels - 1)]
 
     def tail(self, text: np.ndarray) -> np.ndarray:
         """Probability of a grade above each threshold."""
         features, values = word_vector(text)
-        return _sigmoid((values * self.rarity[features] * self.weights[features]).sum() - self.thresholds)
+        return _sigmoid((values * self.weights[features]).sum() - self.thresholds)
 
 
 def fit_grades(rated: DataFrame, text: str = "text", grade: str = "grade") -> GradeModel:
@@ -96,18 +101,20 @@ def grade(docs: DataFrame, model: GradeModel, text: str = "text", wanted: int =
     """``doc`` (a struct of the other input columns), ``expected_grade``, ``tail_probability`` and ``selected``.
 
     ``tail_probability`` is that of the grade ``wanted`` or better; a document
-    is selected from one half.  Null texts and texts without words have no
+    is selected from the cut that all but ``MISSED`` of such rated documents pass.  Null texts and texts without words have no
     evidence, get the model's base rate and are not selected.  Equal rows get
     equal results.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cuts = shared.value.cuts
+        cut = cuts[wanted - 1] if len(cuts) >= wanted > 0 else 0.5
         for batch in batches:
             tails = [shared.value.tail(view) for view in byte_views(batch.column("text"))]
             worded = [len(word_hashes(view)) > 0 for view in byte_views(batch.column("text"))]
             wanted_tail = [float(x[wanted - 1]) if len(x) >= wanted > 0 else float(wanted <= 0) for x in tails]
-            columns = [pa.array([float(x.sum()) for x in tails], pa.float64()), pa.array(wanted_tail, pa.float64()), pa.array([w and t >= 0.5 for w, t in zip(worded, wanted_tail)], pa.bool_())]
+            columns = [pa.array([float(x.sum()) for x in tails], pa.float64()), pa.array(wanted_tail, pa.float64()), pa.array([w and t >= cut for w, t in zip(worded, wanted_tail)], pa.bool_())]
             yield pa.RecordBatch.from_arrays([batch.column("doc"), *columns], ["doc", "expected_grade", "tail_probability", "selected"])
 
     others = [docs[f"`{c}`"] for c in docs.columns if c != text]

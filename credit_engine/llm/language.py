@@ -119,7 +119,7 @@ class LanguageModels:
             self.limits.append((mean, np.sqrt(np.average((loss - mean) ** 2, weights=own["n"]))))
 
     def _exact(self, key: np.ndarray, last: np.ndarray, before: np.ndarray) -> np.ndarray:
-        return np.stack([x.log_probability(key, last, before) for x in self.languages], axis=1)
+        return np.empty((len(key), 0)) if not self.languages else np.stack([x.log_probability(key, last, before) for x in self.languages], axis=1)
 
     def predict(self, text: str | None) -> tuple[str | None, float, float | None, bool]:
         """Language, score, cross-entropy per character, and whether the text looks like that language at all."""
