@@ -26,7 +26,7 @@ def is_string(dtype: T.DataType) -> bool:
 
 def type_name(dtype: T.DataType) -> str:
     """Short stored type name: 'long', 'int', 'double', 'string', ..."""
-    return dtype.simpleString()
+    return "long" if isinstance(dtype, T.LongType) else dtype.simpleString()
 
 
 def numeric_columns(df: DataFrame, exclude: tuple[str, ...] = (), id_pattern: str | None = "SK_ID") -> list[str]:

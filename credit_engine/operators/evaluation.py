@@ -66,7 +66,7 @@ def roc_auc(scores: DataFrame) -> DataFrame:
     return part.join(rows, "model").select(
         "model",
         F.col("rows").cast("long"),
-        F.try_divide(F.col("__area"), (F.col("P") * F.col("N")).cast("double")).alias("auc"),
+        F.try_divide(F.col("__area"), F.col("P").cast("double") * F.col("N")).alias("auc"),
     )
 
 
