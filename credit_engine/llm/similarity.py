@@ -10,7 +10,8 @@ Rows that do agree get their exact overlap.
 
 Equal sets are one row of the matrix.  Rows that are already connected by
 links are not compared again, so a group of copies costs about as many
-comparisons as it has members.
+comparisons as it has members.  Rows that are still apart are multiplied in
+tiles of a folded matrix first, which rules out most pairs below the bound.
 """
 
 from __future__ import annotations
@@ -33,6 +34,10 @@ _MASK = (1 << 64) - 1
 
 #: Up to this many blocks, an empty block is dealt out again; beyond, spare blocks make up for empty ones.
 _FEW_BLOCKS = 12
+#: Columns of the folded incidence matrix that rules out pairs before their texts are compared.
+SKETCH_BITS = 1024
+#: Rows of a block that are multiplied at once.
+TILE = 512
 
 
 def _spare_blocks(blocks: int, smallest: int) -> int:
@@ -150,6 +155,89 @@ def _linked(words: int, percent: int):
     return run
 
 
+def _sketches(words: int):
+    """The size of each set, and for each of ``SKETCH_BITS`` columns whether an odd number of its n-grams falls there.
+
+    An n-gram that two sets share flips the same bit in both, so sketches
+    differ in at most as many bits as the sets do in n-grams.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, sketches = [], []
+            for text in byte_views(batch.column("text")):
+                items = shingles(word_hashes(text), words)
+                odd = np.bincount((mix(items) % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+                sizes.append(len(items))
+                sketches.append(np.packbits(odd.astype(np.uint8)).tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(sizes, pa.int64()), pa.array(sketches, pa.binary())], ["node", "size", "sketch"])
+
+    return run
+
+
+def _spanning(near: np.ndarray) -> list[tuple[int, int]]:
+    """Edges that connect whatever the symmetric matrix ``near`` connects."""
+    edges, unseen = [], np.ones(len(near), bool)
+    for root in range(len(near)):
+        if not unseen[root]:
+            continue
+        unseen[root], waiting = False, [root]
+        while waiting:
+            node = waiting.pop()
+            found = np.flatnonzero(near[node] & unseen).tolist()
+            unseen[found] = False
+            edges += [(node, other) for other in found]
+            waiting += found
+    return edges
+
+
+def _products(percent: int, spanning: bool):
+    """Pairs of rows from two tiles whose sketches leave room for the similarity and that are still apart.
+
+    With ``spanning``, only as many of them as connect the same rows.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            left_out, right_out = [], []
+            for same, *tiles in zip(*(batch.column(k) for k in ("same", "left", "right"))):
+                parts = [tile.values for tile in (tiles[:1] if same.as_py() else tiles)]
+                node, label, size = (np.concatenate([part.field(k).to_numpy() for part in parts]) for k in ("node", "label", "size"))
+                sketch = np.frombuffer(b"".join(x for part in parts for x in part.field("sketch").to_pylist()), np.uint64).reshape(len(node), -1)
+                differ = np.zeros((len(node), len(node)), np.int64)
+                for column in sketch.T:
+                    differ += np.bitwise_count(column[:, None] ^ column)
+                near = (differ * (100 + percent) <= (100 - percent) * (size[:, None] + size)) & (label[:, None] != label)
+                a, b = np.array(_spanning(near), np.int64).reshape(-1, 2).T if spanning else np.nonzero(np.triu(near))
+                left_out.append(np.maximum(node[a], node[b]))
+                right_out.append(np.minimum(node[a], node[b]))
+            columns = [pa.array(np.concatenate(x) if x else np.empty(0, np.int64)) for x in (left_out, right_out)]
+            yield pa.RecordBatch.from_arrays(columns, ["a", "b"])
+
+    return run
+
+
+def _apart(blocks: DataFrame, groups: DataFrame, sketches: DataFrame, percent: int, spanning: bool) -> DataFrame:
+    """Pairs ``a, b`` that agree on a block, may be similar and have no chain of links yet.
+
+    The rows of a block form tiles of bounded size, and pairs of tiles are
+    multiplied; tiles that one group fills are not multiplied with each other.
+    """
+    labelled = blocks.select("block", "node").join(groups, "node", "left").select("block", "node", F.coalesce("component", "node").alias("label"))
+    mixed = labelled.groupBy("block").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("block")
+    rows = labelled.join(mixed, "block").join(sketches, "node")
+    place = F.row_number().over(Window.partitionBy("block").orderBy("label", "node"))
+    tiles = (
+        rows.withColumn("tile", F.floor((place - 1) / TILE))
+        .groupBy("block", "tile")
+        .agg(F.min("label").alias("low"), F.max("label").alias("high"), F.collect_list(F.struct("node", "label", "size", "sketch")).alias("rows"))
+    )
+    left, right = (tiles.select("block", *(F.col(c).alias(f"{side}_{c}") for c in ("tile", "low", "high", "rows"))) for side in ("left", "right"))
+    pairs = left.join(right, "block").where("left_tile <= right_tile and (left_low != right_high or left_high != right_low)")
+    pairs = pairs.select((F.col("left_tile") == F.col("right_tile")).alias("same"), F.col("left_rows").alias("left"), F.col("right_rows").alias("right"))
+    return pairs.mapInArrow(_products(percent, spanning), "a long, b long").distinct()
+
+
 def _link(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     both = pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b").select("a", "b", "left", "right")
     return both.mapInArrow(_linked(words, percent), "a long, b long")
@@ -193,15 +281,15 @@ def group_similar(docs: DataFrame, text: str = "text", key: str = "doc_id", word
     links = save(_link(tried, texts, words, percent), folder, "links-0")
     groups = save(components(links, folder, "stars-0"), folder, "groups-0")
 
-    # Then all pairs that agree on a block and are still apart.
-    labelled = blocks.select("block", "node").join(groups, "node", "left").select("block", "node", F.coalesce("component", "node").alias("label"))
-    apart = labelled.groupBy("block").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("block")
-    open_rows = save(labelled.join(apart, "block").distinct(), folder, "open")
-    left, right = open_rows.toDF("block", "a", "label_a"), open_rows.toDF("block", "b", "label_b")
-    rest = left.join(right, "block").where("label_a != label_b and a > b").select("a", "b").distinct()
-    rest = save(rest.join(tried, ["a", "b"], "left_anti"), folder, "pairs-1")
-    links = links.union(save(_link(rest, texts, words, percent), folder, "links-1"))
-    groups = save(components(links, folder, "stars-1"), folder, "groups-1")
+    # Then rows that agree on a block and are still apart: first enough pairs to connect them, then all that are left.
+    sketches = save(texts.mapInArrow(_sketches(words), "node long, size long, sketch binary"), folder, "sketches")
+    for step, spanning in ((1, True), (2, False)):
+        rest = save(_apart(blocks, groups, sketches, percent, spanning).join(tried, ["a", "b"], "left_anti"), folder, f"pairs-{step}")
+        if rest.isEmpty():
+            break
+        tried = tried.union(rest)
+        links = links.union(save(_link(rest, texts, words, percent), folder, f"links-{step}"))
+        groups = save(components(links, folder, f"stars-{step}"), folder, f"groups-{step}")
 
     labelled = sets.join(groups, "node", "left").withColumn("label", F.coalesce("component", "node"))
     least = labelled.where("label is not null").groupBy("label").agg(F.min("id").alias("least"))
