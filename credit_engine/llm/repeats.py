@@ -174,7 +174,8 @@ def _repeated_starts(rows: DataFrame, folder: str, length: int) -> DataFrame:
         .where("n > 1")
         .select("trigger", (F.col("low") != F.col("high")).alias("differ"))
     )
-    parsed = save(occurrences.join(shared, "trigger"), folder, "parse")
+    # Read back, so that the join may split a trigger with very many occurrences.
+    parsed = save(occurrences.join(save(shared, folder, "shared"), "trigger"), folder, "parse")
     places = ["k1", "k2", "start", "starts"]
     edges = parsed.where("differ")
     place = F.struct("k1", "k2", "start", "starts", "lead")
