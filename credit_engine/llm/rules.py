@@ -16,7 +16,7 @@ SPACE = r"[\x20\x09-\x0D]+"
 #: A line that ends like this holds a sentence, a quotation or a lead-in.
 SENTENCE_END = r"[.!?…:;。！？][\"'”’»)\]]*[\x20\x09-\x0D]*$"
 #: Lines of links: several separators between short labels.
-NAVIGATION = r"([^|»›•·]{1,30}[|»›•·]){2,}|(?i)^\s*(home|menu|next|previous|back to top|skip to content|read more|share this)\s*$"
+NAVIGATION = r"[^|»›•·][|»›•·][^|»›•·]{1,30}[|»›•·]|(?i)^\s*(home|menu|next|previous|back to top|skip to content|read more|share this)\s*$"
 #: Phrases of notices that a site puts on every page.
 BOILERPLATE = (
     r"(?i)(accept|use|uses) (all )?cookies|enable javascript|all rights reserved|terms (of|and) (use|service|conditions)"
@@ -82,7 +82,9 @@ def clean_lines(docs: DataFrame, text: str = "text", min_words: int = 50, max_re
         ),
     )
     symbols = F.length("text") - F.length(F.translate("text", "#*$%&|<>", ""))
-    parts = row.select("doc", "text", F.length(F.regexp_replace("text", SPACE, "")).cast("long").alias("word_chars"), symbols.cast("long").alias("n_symbols"), of_words.alias("w"), of_lines.alias("l"))
+    measured = F.struct(F.length(F.regexp_replace("text", SPACE, "")).cast("long").alias("word_chars"), symbols.cast("long").alias("n_symbols"), of_words.alias("w"), of_lines.alias("l"))
+    # A generated row is computed once, however often later steps and filters use its fields.
+    parts = row.select("doc", F.explode(F.array(measured)).alias("m")).select("doc", "m.*")
     failed = (F.col("w.n") < min_words) | (100 * F.col("w.repeated") > max_repeated_percent * F.col("w.n"))
     lost = F.col("word_chars") - F.length(F.regexp_replace("l.cleaned", SPACE, ""))
     return parts.select(
