@@ -344,12 +344,14 @@ def score_batch(spark: SparkSession, folder: str) -> DataFrame:
     return bundle.score(test, [KEY])
 
 
-def explain_local(spark: SparkSession, folder: str, samples: int = 500, top: int = 6, background_rows: int = 5000) -> DataFrame:
-    """The six strongest local reasons behind each test applicant's score."""
+def explain_local(spark: SparkSession, folder: str, samples: int = 500, top: int = 6) -> DataFrame:
+    """The six strongest local reasons behind each test applicant's score.
+
+    Missing values are filled with the bundle's medians, as they are for scoring."""
     from credit_engine.operators.explain import explain_local as explain, quartile_edges
 
     bundle = Bundle(spark, bundle_for(spark, folder))
     train, test = tb.applicants(spark, folder)
-    background = sp.sample_n(train, KEY, background_rows, SEED)
-    edges = quartile_edges(background, bundle.features)
-    return explain(test, KEY, bundle.features, edges, bundle.score, samples, top, SEED)
+    medians = {f: bundle.medians[f] for f in bundle.features}
+    edges = quartile_edges(impute(train, medians), bundle.features)
+    return explain(impute(test, medians), KEY, bundle.features, edges, bundle.score, samples, top, SEED)
