@@ -165,6 +165,18 @@ def test_licences(spark, odd_docs):
     assert licences.find_licences(odd_docs).count() == 0
 
 
+def test_licence_texts_and_notices_inside_long_lines(spark):
+    story = " ".join(f"word{i * 7919 % 997}" for i in range(400))
+    full = {name: text for name, text in licences.all_templates() if len(text) > 600}
+    # Made up for the test: a licence text of several paragraphs between stories, and a notice within one long line.
+    rows = [(name, f"{story}\n{text.replace('<year>', '2020')}\n{story}") for name, text in full.items()]
+    rows += [("one line", f"{story} Released under the MIT License. {story}"), ("two", f"Released under the MIT License.\n{story} Released under the MIT License. {story}"), ("none", story)]
+    got = {(r.id, r.licence): r.n_passages for r in licences.find_licences(spark.createDataFrame(rows, "doc_id string, text string")).collect()}
+    assert {"MIT", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "GPL-2.0", "GPL-3.0"} <= set(full)
+    assert all((name, name) in got for name in full)
+    assert {k: n for k, n in got.items() if k[0] not in full} == {("one line", "MIT"): 1, ("two", "MIT"): 2}
+
+
 def test_grades_of_held_out_documents(spark, data_dir):
     docs, labels = (spark.read.parquet(f"{data_dir}/{t}.parquet") for t in ("documents", "labels"))
     rated = docs.join(labels.dropDuplicates(["doc_id"]), "doc_id").select("doc_id", "text", F.when(F.col("toxic") == 1, 0).otherwise(1 + F.col("quality")).alias("grade"))
