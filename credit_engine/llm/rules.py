@@ -15,13 +15,22 @@ from pyspark.sql import Column, DataFrame, functions as F
 SPACE = r"[\x20\x09-\x0D]+"
 #: A line that ends like this holds a sentence, a quotation or a lead-in.
 SENTENCE_END = r"[.!?…:;。！？][\"'”’»)\]]*[\x20\x09-\x0D]*$"
-#: Lines of links: several separators between short labels.
-NAVIGATION = r"[^|»›•·][|»›•·][^|»›•·]{1,30}[|»›•·]|(?i)^\s*(home|menu|next|previous|back to top|skip to content|read more|share this)\s*$"
-#: Phrases of notices that a site puts on every page.
+#: What stands between links.  Quotation marks and a dot inside a word or number do not.
+SEPARATOR = r"[|•]|(?<![\p{L}\p{N}])·|·(?![\p{L}\p{N}])|(?<=\s)[»›](?=\s)|(?<=\p{L})[»›](?=\p{L})"
+#: Lines that are one link.
+LINK = r"(?i)^\s*(home|menu|next|previous|back to top|skip to content|read more|share this)\s*$"
+#: Longest label of a link, in characters.
+LABEL = 30
+#: Notices that a site puts on every page, with the words that usually stand around them.
 BOILERPLATE = (
-    r"(?i)(accept|use|uses) (all )?cookies|enable javascript|all rights reserved|terms (of|and) (use|service|conditions)"
-    r"|privacy policy|subscribe to our newsletter|sign up for our|click here to|lorem ipsum"
+    r"(?i)((by (using|continuing|visiting|browsing|clicking|signing)( \w+){0,6},? )?((you|i|we|please|this|our|the|web|site|website|and|to|have|read) ){0,6}(agree to |accept |use |uses |see |read |view )?(all |our |the |these ){0,2}"
+    r"(cookies|terms (of|and) (use|service|conditions)|privacy policy)(( and|,| or|&) (our |the )?(cookies|cookie policy|terms (of|and) (use|service|conditions)|privacy policy))*"
+    r"( to (improve|enhance|personali[sz]e|give|offer|provide|ensure|analy[sz]e|make)( \w+){0,8})?"
+    r"|(please )?enable javascript( (to|in|and)( \w+){1,8})?|((copyright|©|\(c\))[^.\n]{0,60}[.,]? )?all rights reserved"
+    r"|(please )?(subscribe to our newsletter|sign up for our( \w+){0,3}|click here to( \w+){1,6})( (to|for|and)( \w+){1,8})?|lorem ipsum( dolor sit amet)?(,? consectetur adipiscing elit)?)"
 )
+#: A quick test for lines that may hold a notice.
+NOTICE = r"(?i)(accept|use|uses) (all )?cookies|enable javascript|all rights reserved|terms (of|and) (use|service|conditions)|privacy policy|subscribe to our newsletter|sign up for our|click here to|lorem ipsum"
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -56,10 +65,26 @@ def _repeated_words(words: Column) -> Column:
     )
 
 
+def _is_navigation(line: Column) -> Column:
+    """Short labels between two separators or more make up most of the words."""
+    unquoted = F.when(line.rlike("[«‹]"), F.translate(line, "«»‹›", "")).otherwise(line)
+
+    def mostly_labels(parts: Column) -> Column:
+        n_words = lambda xs: F.aggregate(xs, F.lit(0), lambda n, x: n + F.size(_words(x)))
+        return (F.size(parts) > 2) & (2 * n_words(F.filter(parts, lambda x: F.length(F.trim(x)) <= LABEL)) > n_words(parts))
+
+    return line.rlike(LINK) | (line.rlike("[|»›•·][^|»›•·]+[|»›•·]") & _let(F.split(unquoted, SEPARATOR), mostly_labels))
+
+
+def _is_notice(line: Column) -> Column:
+    """Notices make up most of the words."""
+    return line.rlike(NOTICE) & (2 * F.size(_words(F.regexp_replace(line, BOILERPLATE, " "))) < F.size(_words(line)))
+
+
 def _line_stays(line: Column, min_words: int) -> Column:
     """Blank lines stay; a long line may lack its end mark, as wrapped text does."""
     sentence = line.rlike(SENTENCE_END) | (F.size(_words(line)) >= min_words)
-    return (F.trim(line) == "") | (sentence & ~line.rlike(NAVIGATION) & ~line.rlike(BOILERPLATE))
+    return (F.trim(line) == "") | (sentence & ~_is_navigation(line) & ~_is_notice(line))
 
 
 def clean_lines(docs: DataFrame, text: str = "text", min_words: int = 50, max_repeated_percent: int = 50, max_lost_percent: int = 50, unmarked_words: int = 8) -> DataFrame:

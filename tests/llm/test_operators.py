@@ -90,6 +90,19 @@ def test_line_rules_remove_furniture_and_keep_prose(spark):
     assert not got[2].kept
 
 
+def test_lines_that_only_mention_a_notice_stay(spark):
+    story = " ".join(f"word{i}" for i in range(60))
+    stay = [
+        f"{story} and the privacy policy of the firm, {story[:100]}.", "Il a dit « oui » puis « non » avant de partir.", "Er sagte »ja« und dann »nein« zu ihm.",
+        "La col·lecció de novel·les és a la sala.", f"{story} | a | b.",
+    ]
+    go = ["All rights reserved.", "© 2020 Some Site. All rights reserved.", "Privacy policy and terms of service.", "Please enable JavaScript to view this page.", "Home » News » Sport.", "Home · News · Contact.", "Sign up for our newsletter."]
+    got = rules.clean_lines(spark.createDataFrame([(1, "\n".join(stay + go)), (2, stay[0])], "doc_id long, text string")).collect()
+    found = {r.doc.doc_id: r.rules for r in got}
+    assert found[1].cleaned.split("\n") == stay
+    assert found[2].kept and found[2].cleaned == stay[0]
+
+
 def test_packing_is_an_exact_round_trip(spark, small_dir, odd_docs):
     docs = sample(spark, small_dir, odd_docs)
     tokenizer = Tokenizer.from_file(jobs.tokenizer_path())
