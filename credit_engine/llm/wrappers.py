@@ -1,11 +1,11 @@
 """Main text of web pages by wrappers inferred per host.
 
-The pages of a host are aligned by the nesting of their block elements.  Where
-all pages agree on a text it is part of the wrapper; where they differ it is a
-text slot.  A place that some pages lack is optional, one that a page has
-several times is repeated.  Merging two wrappers is a minimum, a maximum and a
-sum for each place, so Spark merges them in any order and a host of any size
-never comes together in one task.
+The pages of a host are aligned by the nesting of their block elements.  A text
+that all pages with the same place have there is part of the wrapper; all other
+texts fill slots.  Some pages may lack a place, and a page may have several
+texts at one.  Copies of a page say nothing about what a site repeats, so pages
+with equal texts count once.  Wrappers are merged by counting, so a host of any
+size never comes together in one task.
 """
 
 from __future__ import annotations
@@ -96,29 +96,29 @@ def blocks_of(html: str | None) -> list[tuple[int, bool, bool, str]]:
     return blocks
 
 
-def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _hash(*parts: str) -> int:
+    return xxh3_64_intdigest("\n".join(parts).encode("utf-8", "surrogatepass")) >> 1
+
+
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        wrappers: dict[tuple[str, int], list] = {}
+        found: dict[tuple[str, int, int, int], bool] = {}
         for host, html in zip(batch.column("host").to_pylist(), batch.column("html")):
-            of_page: dict[int, list] = {}
-            for place, main, aside, text in blocks_of(html.as_py()):
-                if not aside:
-                    of_page.setdefault(place, []).append(text)
-            for place, texts in of_page.items():
-                slot = xxh3_64_intdigest("\n".join(texts).encode("utf-8", "surrogatepass")) >> 1
-                known = wrappers.setdefault((host, place), [slot, slot, 0, 0])
-                known[:] = min(known[0], slot), max(known[1], slot), known[2] + 1, max(known[3], len(texts))
-        keys, values = list(wrappers), list(wrappers.values())
-        columns = [pa.array([k[0] for k in keys], pa.string()), pa.array([k[1] for k in keys], pa.int64()), *(pa.array([v[i] for v in values], pa.int64()) for i in range(4))]
-        yield pa.RecordBatch.from_arrays(columns, ["host", "place", "low", "high", "pages", "times"])
+            blocks = [(place, _hash(text)) for place, _, aside, text in blocks_of(html.as_py()) if not aside]
+            page, places = _hash(*(f"{place} {text}" for place, text in blocks)), set()
+            for place, text in dict.fromkeys(blocks):
+                found[host, page, place, text] = place not in places
+                places.add(place)
+        columns = [pa.array([k[i] for k in found], pa.int64() if i else pa.string()) for i in range(4)]
+        yield pa.RecordBatch.from_arrays([*columns, pa.array([int(x) for x in found.values()], pa.int64())], ["host", "page", "place", "text", "first"])
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """``host, place, is_slot, optional, repeated`` from pages with ``host`` and ``html``."""
-    merged = pages.select("host", "html").mapInArrow(_places, "host string, place long, low long, high long, pages long, times long")
-    merged = merged.groupBy("host", "place").agg(F.min("low").alias("low"), F.max("high").alias("high"), F.sum("pages").alias("pages"), F.max("times").alias("times"))
-    sizes = pages.groupBy("host").agg(F.count("*").alias("n"))
-    return merged.join(sizes, "host").select("host", "place", ((F.col("low") != F.col("high")) | (F.col("pages") < 3)).alias("is_slot"), (F.col("pages") < F.col("n")).alias("optional"), (F.col("times") > 1).alias("repeated"))
+    """``host, place, text`` (a hash) of what three or more different pages of a host repeat, from pages with ``host`` and ``html``."""
+    texts = pages.select("host", "html").mapInArrow(_texts, "host string, page long, place long, text long, first long").distinct()
+    counts = texts.groupBy("host", "place", "text").agg(F.count("*").alias("n"), F.sum("first").alias("first"))
+    places = counts.groupBy("host", "place").agg(F.sum("first").alias("pages"))
+    return counts.where("n >= 3").join(places, ["host", "place"]).where("n = pages").select("host", "place", "text")
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,9 +126,9 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = []
         for html, fixed in zip(batch.column("html"), batch.column("fixed").to_pylist()):
             blocks = [x for x in blocks_of(html.as_py()) if not x[2]]
+            known = {(x["place"], x["text"]) for x in fixed or ()}
             main = [x for x in blocks if x[1]]
-            fixed = set(fixed or ())
-            out.append("\n".join(x[3] for x in main or [x for x in blocks if x[0] not in fixed]))
+            out.append("\n".join(x[3] for x in main or [x for x in blocks if not known or (x[0], _hash(x[3])) not in known]))
         yield pa.RecordBatch.from_arrays([batch.column("page"), pa.array(out, pa.string())], ["page", "text"])
 
 
@@ -143,5 +143,5 @@ def extract_text(pages: DataFrame, html: str = "html", url: str = "url") -> Data
     others = [pages[f"`{c}`"] for c in pages.columns if c != html]
     host = F.coalesce(F.lower(F.regexp_extract(pages[f"`{url}`"], r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/@?#]*@)?([^/:?#]*)", 1)), F.lit(""))
     rows = pages.select(F.struct(*others).alias("page"), host.alias("host"), pages[f"`{html}`"].alias("html"))
-    fixed = infer_wrappers(rows).where("not is_slot").groupBy("host").agg(F.collect_list("place").alias("fixed"))
+    fixed = infer_wrappers(rows).groupBy("host").agg(F.collect_list(F.struct("place", "text")).alias("fixed"))
     return rows.join(fixed, "host", "left").select("page", "html", "fixed").mapInArrow(_extract, f"page {rows.schema['page'].dataType.simpleString()}, text string")

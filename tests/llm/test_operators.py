@@ -149,6 +149,14 @@ def test_languages_of_odd_rows(spark, odd_docs):
     assert {r.lang_pred for r in nothing.collect()} == {"und"}
 
 
+def test_copies_of_a_page_are_no_wrapper(spark):
+    page = "<div><h1>Title</h1><p>Only story</p></div>"
+    other = "<section><p>Other layout {}</p></section>"
+    rows = [(i, f"http://copies/{i}", page) for i in range(4)] + [(10 + i, f"http://mixed/{i}", page if i < 4 else other.format(i)) for i in range(8)]
+    got = {r.page.page_id: r.text for r in wrappers.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: "Title\nOnly story" for i in (0, 1, 2, 3, 10, 11, 12, 13)} | {10 + i: f"Other layout {i}" for i in range(4, 8)}
+
+
 def test_page_text(spark):
     page = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var t="</p>";</script></head><body><nav><ul><li><a href="/">Home</a></ul></nav>
     <div class="ad">Buy!</div><article><h1>A &amp; B</h1><p><b>One<br><p>Two
