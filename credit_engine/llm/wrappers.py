@@ -127,17 +127,17 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for html, fixed in zip(batch.column("html"), batch.column("fixed").to_pylist()):
             blocks = [x for x in blocks_of(html.as_py()) if not x[2]]
             known = {(x["place"], x["text"]) for x in fixed or ()}
-            main = [x for x in blocks if x[1]]
-            out.append("\n".join(x[3] for x in main or [x for x in blocks if not known or (x[0], _hash(x[3])) not in known]))
+            region = [x for x in blocks if x[1]] or blocks
+            out.append("\n".join(x[3] for x in region if not known or (x[0], _hash(x[3])) not in known))
         yield pa.RecordBatch.from_arrays([batch.column("page"), pa.array(out, pa.string())], ["page", "text"])
 
 
 def extract_text(pages: DataFrame, html: str = "html", url: str = "url") -> DataFrame:
     """``page`` (a struct of the other input columns) and ``text``, the blocks of its main text by line.
 
-    A page with an article or main element gives the slots inside it.  Other
-    pages give the slots of their host's wrapper; what the host repeats on all
-    pages is left out.  Null, empty and textless pages have an empty text.
+    A page gives the slots of its host's wrapper, and only those inside an
+    article or main element if it has one with text.  What the host repeats on
+    all pages is left out.  Null, empty and textless pages have an empty text.
     Pages without a URL share one wrapper.  Equal rows get equal results.
     """
     others = [pages[f"`{c}`"] for c in pages.columns if c != html]

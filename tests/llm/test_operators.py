@@ -157,6 +157,13 @@ def test_copies_of_a_page_are_no_wrapper(spark):
     assert got == {i: "Title\nOnly story" for i in (0, 1, 2, 3, 10, 11, 12, 13)} | {10 + i: f"Other layout {i}" for i in range(4, 8)}
 
 
+def test_notices_repeated_inside_articles_are_left_out(spark):
+    page = "<article><h1>Title {0}</h1><p>Story {0}</p><p>Read us every day</p><p>More {0}</p></article><p>Outside {0}</p>"
+    rows = [(i, f"http://a/{i}", page.format(i)) for i in range(4)]
+    got = {r.page.page_id: r.text for r in wrappers.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Title {i}\nStory {i}\nMore {i}" for i in range(4)}
+
+
 def test_page_text(spark):
     page = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var t="</p>";</script></head><body><nav><ul><li><a href="/">Home</a></ul></nav>
     <div class="ad">Buy!</div><article><h1>A &amp; B</h1><p><b>One<br><p>Two
