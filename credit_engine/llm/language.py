@@ -18,8 +18,6 @@ from pyspark.sql import DataFrame, functions as F
 
 from credit_engine.llm.hashing import mix
 
-#: Four-character strings are hashed to so many bits.  This bounds the model at 2**20 strings per language.
-KEY_BITS = 20
 DISCOUNT = 0.75
 #: Size of the alphabet over which the shortest order is spread.
 ALPHABET = 5000
@@ -46,8 +44,8 @@ def strings_of(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     codes = np.concatenate([[32, 32, 32], codes[(codes != 32) | np.append(True, codes[:-1] != 32)]])
     three = (codes[:-2] << 42) | (codes[1:-1] << 21) | codes[2:]
     before, last = three[:-1], three[1:]
-    key = mix(mix(before.view(np.uint64)) + codes[3:].astype(np.uint64)) >> np.uint64(64 - KEY_BITS)
-    return key.astype(np.int64), last, before
+    key = mix(mix(before.view(np.uint64)) + codes[3:].astype(np.uint64))
+    return key.view(np.int64), last, before
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

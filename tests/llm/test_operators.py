@@ -149,6 +149,12 @@ def test_languages_of_odd_rows(spark, odd_docs):
     assert {r.lang_pred for r in nothing.collect()} == {"und"}
 
 
+def test_each_string_keeps_its_own_count():
+    text = "".join(chr(0x4E00 + i * i * 7919 % 20011) for i in range(6000))
+    padded = "   " + text
+    assert len(set(language.strings_of(text)[0].tolist())) == len({padded[i : i + 4] for i in range(len(text))})
+
+
 def test_copies_of_a_page_are_no_wrapper(spark):
     page = "<div><h1>Title</h1><p>Only story</p></div>"
     other = "<section><p>Other layout {}</p></section>"
