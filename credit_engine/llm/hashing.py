@@ -70,6 +70,11 @@ def as_bytes(text: str | bytes | None) -> np.ndarray:
     return np.frombuffer(text.encode("utf-8", "surrogatepass") if isinstance(text, str) else text, np.uint8)
 
 
+def lower_case(data: np.ndarray) -> np.ndarray:
+    """The bytes with A-Z in lower case."""
+    return _LOWER[data]
+
+
 def word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and end of every maximal run of bytes that are not ASCII white space."""
     inside = np.zeros(len(data) + 2, np.int8)

@@ -6,10 +6,12 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from credit_engine.llm.collocations import collocations
 from credit_engine.llm.grading import fit_grades, grade
 from credit_engine.llm.language import identify, train
 from credit_engine.llm.leakage import find_leaks
 from credit_engine.llm.licences import find_licences
+from credit_engine.llm.neighbours import nearest
 from credit_engine.llm.packing import pack
 from credit_engine.llm.repeats import remove_repeats
 from credit_engine.llm.rules import clean_lines
@@ -88,3 +90,14 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     found = find_leaks(docs, _table(spark, folder, "benchmark"))
     return found.select("doc.doc_id", (F.size("item_ids") > 0).alias("leaked"), "item_ids", "covered")
+
+
+def word_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of two or three words of each language whose words belong together most."""
+    return collocations(_table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector."""
+    found = nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+    return found.withColumnRenamed("id", "vec_id")
