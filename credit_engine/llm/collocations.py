@@ -15,6 +15,7 @@ then dropped, so they cost time but change no result.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -75,22 +76,23 @@ class BurstTrie:
     def runs(self) -> Iterator[tuple[pa.Array, np.ndarray]]:
         """Phrases and counts of all subtrees as sorted runs; several small ones come together."""
         words = pa.array(list(self.ids), pa.binary()).cast(pa.string())
-        parts, size = [], 0
+        part, size = [], 0
         for place in [*sorted(self.tables), None]:
             if place is not None:
-                parts.append(_sorted(self.tables[place]))
-                size += len(parts[-1][0])
-            if parts and (place is None or size > 1 << 16):
-                phrases, counts = (np.concatenate(x) for x in zip(*parts))
+                part.append(self.tables[place])
+                size += len(part[-1])
+            if part and (place is None or size > 1 << 16):
+                phrases, counts = _sorted(*part)
                 spelt = [words.take(pa.array(phrases >> (_ID_BITS * k) & ((1 << _ID_BITS) - 1))) for k in reversed(range(self.size))]
                 yield pc.binary_join_element_wise(*spelt, " "), counts
-                parts, size = [], 0
+                part, size = [], 0
 
 
-def _sorted(table: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
-    phrases = np.fromiter(table.keys(), np.int64, len(table))
+def _sorted(*tables: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
+    n = sum(map(len, tables))
+    phrases = np.fromiter(chain.from_iterable(tables), np.int64, n)
     order = np.argsort(phrases)
-    return phrases[order], np.fromiter(table.values(), np.int64, len(table))[order]
+    return phrases[order], np.fromiter(chain.from_iterable(t.values() for t in tables), np.int64, n)[order]
 
 
 def _chunks(texts: list[np.ndarray]) -> Iterator[np.ndarray]:
