@@ -27,7 +27,7 @@ from credit_engine.llm.tables import byte_views, save
 from credit_engine.sources.storage import new_run_folder
 
 #: Bytes of text that are read at once, entries of a table before it bursts, entries and words of a trie before it is emptied.
-CHUNK, BURST, FULL, WORDS = 1 << 21, 1 << 12, 1 << 20, 1 << 20
+CHUNK, BURST, FULL, WORDS = 1 << 20, 1 << 12, 1 << 19, 1 << 19
 _ID_BITS = 21
 _TABLE_BITS = 25
 #: Parts of each language that are ranked side by side before the last ranking.
