@@ -26,8 +26,8 @@ from credit_engine.llm.hashing import Substrings, as_bytes, lower_case, mix
 from credit_engine.llm.tables import byte_views, save
 from credit_engine.sources.storage import new_run_folder
 
-#: Bytes of text that are read at once, entries of a table before it bursts, entries and words of a trie before it is emptied.
-CHUNK, BURST, FULL, WORDS = 1 << 20, 1 << 12, 1 << 19, 1 << 19
+#: Bytes of text that are read at once, entries of a table before it bursts, entries and words of a task's tries before they are emptied.
+CHUNK, BURST, FULL = 1 << 19, 1 << 12, 1 << 19
 _ID_BITS = 21
 _TABLE_BITS = 25
 #: Parts of each language that are ranked side by side before the last ranking.
@@ -173,7 +173,7 @@ def _counts(size: int, frequent=None):
             for lang, group in texts.items():
                 for data in _chunks(group):
                     totals[lang] = totals.get(lang, 0) + add(tries.setdefault(lang, BurstTrie(size)), lang, lower_case(data))
-                    if sum(t.entries for t in tries.values()) > FULL or len(tries[lang].ids) > WORDS:
+                    if sum(t.entries + len(t.ids) for t in tries.values()) > FULL:
                         yield from spill()
         yield from spill()
         if frequent is None:
