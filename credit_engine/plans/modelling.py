@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -116,22 +117,32 @@ def train_logistic(spark: SparkSession, folder: str, grid=(0.001, 0.01, 0.1, 1.0
 
 
 def train_svm(spark: SparkSession, folder: str, grid=(0.1, 1.0, 10.0)) -> DataFrame:
-    """Radial-kernel SVM with Platt probabilities on undersampled fitting rows; C by
-    5-fold cross-validated log-loss."""
+    """Radial-kernel SVM with Platt probabilities on undersampled fitting rows.
+
+    The kernel's feature map is computed once per row and stored; all fits read
+    it.  Margins of held-out folds fit the probabilities and choose C by log-loss."""
     fit, hold, feats = split_train(spark, folder)
     fit = sp.undersample(fit, KEY, LABEL, SEED)
     kept, fit_i, (hold_i,) = imputed(fit, [hold], feats)
     fit_s, (hold_s,) = _scaled(fit_i, [hold_i], kept)
-
-    def fitter(C):
-        def fit_fn(tr):
-            return md.fit_svm(tr, kept, C, LABEL)
-        return fit_fn
-
-    losses = {C: _cv_log_loss(fit_s, fitter(C)) for C in grid}
+    out = new_run_folder(spark, "train_svm")
+    kernel = md.FourierFeatures(len(kept), gamma=1.0 / max(len(kept), 1))
+    mapped = write_table(folds(kernel.mapped(fit_s, kept, [KEY, LABEL])), out, "fit")
+    mapped_hold = write_table(kernel.mapped(hold_s, kept, [KEY, LABEL]), out, "holdout")
+
+    def held_out_margins(C: float, fold: int) -> DataFrame:
+        return md.fit_svm(mapped.where(F.col("fold") != fold), C, LABEL)(mapped.where(F.col("fold") == fold), [KEY, LABEL])
+
+    parts = md.fit_all({(C, fold): (lambda C=C, fold=fold: held_out_margins(C, fold)) for C in grid for fold in range(5)}, workers=8)
+    pooled = {C: write_table(reduce(DataFrame.unionByName, [parts[C, fold] for fold in range(5)]), out, f"margins-{C}") for C in grid}
+    platt = md.fit_all({C: (lambda C=C: md.platt_scaling(pooled[C], LABEL)) for C in grid})
+    losses = {}
+    for C in grid:
+        scored = md.positive_score(platt[C], pooled[C], [LABEL])
+        losses[C] = ev.log_loss(scored.select(F.lit("m").alias("model"), "score", F.col(LABEL).alias("label"))).first()["log_loss"]
     best = min(grid, key=lambda C: (losses[C], C))
-    scores = fitter(best)(fit_s)(hold_s, [KEY, LABEL])
-    return scores.select(KEY, LABEL, "score", F.lit(float(best)).alias("C"))
+    margins = md.fit_svm(mapped, best, LABEL)(mapped_hold, [KEY, LABEL])
+    return md.positive_score(platt[best], margins, [KEY, LABEL]).withColumn("C", F.lit(float(best)))
 
 
 def imbalance_comparison(spark: SparkSession, folder: str, trees: int = 200) -> DataFrame:
@@ -194,61 +205,6 @@ def imbalance_comparison(spark: SparkSession, folder: str, trees: int = 200) ->
     return ev.evaluate_models(scores)
 
 
-def grid_search(
-    spark: SparkSession,
-    folder: str,
-    rates=(0.05, 0.1),
-    depths=(3, 4, 5),
-    tree_counts=(100, 200),
-    k: int = 5,
-) -> DataFrame:
-    """5-fold stratified cross-validation of the boosted-tree grid on undersampled fitting
-    rows; mean train and test ROC AUC and negative log-loss per setting; the best
-    setting per metric is refitted on all of those rows."""
-    fit, _, feats = split_train(spark, folder)
-    fit = sp.undersample(fit, KEY, LABEL, SEED)
-    kept, fit_i, _ = imputed(fit, [], feats)
-    data = folds(fit_i, k).persist()
-    settings = [(r, d, t) for r in rates for d in depths for t in tree_counts]
-
-    def one(setting, i):
-        r, d, t = setting
-        tr = data.where(F.col("fold") != i)
-        te = data.where(F.col("fold") == i)
-        m = md.boosted_trees(kept, LABEL, trees=t, depth=d, rate=r).fit(md.training_frame(tr))
-        out = []
-        for part, frame in (("train", tr), ("test", te)):
-            s = md.positive_score(m, frame, [LABEL]).select(F.lit("m").alias("model"), "score", F.col(LABEL).alias("label"))
-            auc = ev.roc_auc(s.withColumn(KEY, F.lit(0))).first()["auc"]
-            ll = ev.log_loss(s).first()["log_loss"]
-            out.append((part, auc, -ll))
-        return out
-
-    tasks = {(s, i): (lambda s=s, i=i: one(s, i)) for s in settings for i in range(k)}
-    res = md.fit_all(tasks, workers=8)
-    rows = []
-    for s in settings:
-        for metric, j in (("roc_auc", 1), ("neg_log_loss", 2)):
-            tr = [x[j] for i in range(k) for x in res[(s, i)] if x[0] == "train"]
-            te = [x[j] for i in range(k) for x in res[(s, i)] if x[0] == "test"]
-            rows.append((float(s[0]), int(s[1]), int(s[2]), metric, sum(tr) / k, sum(te) / k))
-    table = spark.createDataFrame(
-        rows, "learning_rate double, max_depth int, n_trees int, metric string, mean_train_score double, mean_test_score double"
-    )
-    from pyspark.sql import Window
-
-    w = Window.partitionBy("metric").orderBy(F.desc("mean_test_score"))
-    table = table.withColumn("rank_test", F.rank().over(w).cast("int"))
-    run = new_run_folder(spark, "grid_search")
-    for metric in ("roc_auc", "neg_log_loss"):
-        best = table.where((F.col("metric") == metric) & (F.col("rank_test") == 1)).orderBy("learning_rate", "max_depth", "n_trees").first()
-        m = md.boosted_trees(kept, LABEL, trees=best["n_trees"], depth=best["max_depth"], rate=best["learning_rate"]).fit(
-            md.training_frame(fit_i)
-        )
-        m.write().overwrite().save(f"{run}/best_{metric}")
-    return table
-
-
 # ---- the scoring bundle ------------------------------------------------------------
 
 
