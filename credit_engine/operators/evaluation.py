@@ -97,30 +97,26 @@ def calibration_curve(scores: DataFrame, bins: int = 50) -> DataFrame:
 
 
 def exact_quantiles(df: DataFrame, group: Sequence[str], value: str, probs: Sequence[float]) -> DataFrame:
-    """Linear-interpolation quantiles (position p * (n - 1) of the sorted values) per group,
-    by exact rank: values are ranked with a bucketed window and only the rows at the
-    needed positions are kept.  Returns (group..., prob, quantile)."""
+    """Linear-interpolation quantiles (position p * (n - 1) of the sorted values) per group.
+
+    Equal values are counted first and ranked together, so a value that fills a
+    column reaches the bucketed window as one row.  Returns (group..., prob, quantile)."""
     group = list(group)
     if not group:
         out = exact_quantiles(df.withColumn("__all", F.lit(0)), ["__all"], value, probs)
         return out.drop("__all")
-    vals = df.where(F.col(value).isNotNull()).select(*group, F.col(value).cast("double").alias("__x"))
-    stats = vals.groupBy(*group).agg(F.count(F.lit(1)).alias("__n"), F.min("__x").alias("__lo"), F.max("__x").alias("__hi"))
+    vals = df.where(F.col(value).isNotNull()).groupBy(*group, F.col(value).cast("double").alias("__x")).agg(F.count(F.lit(1)).alias("__k"))
+    stats = vals.groupBy(*group).agg(F.sum("__k").alias("__n"), F.min("__x").alias("__lo"), F.max("__x").alias("__hi"))
     with_stats = vals.join(stats, group)
     width = F.col("__hi") - F.col("__lo")
     bucket = F.when(width > 0, F.least(F.floor((F.col("__x") - F.col("__lo")) / width * SCORE_BUCKETS), F.lit(SCORE_BUCKETS - 1))).otherwise(F.lit(0)).cast("long")
-    ranked = running_totals(with_stats, group, bucket, [F.col("__x")], {"__pos": F.lit(1)}, suffix="")
-    probs_arr = F.array(*[F.lit(float(p)) for p in probs])
-    # position of each wanted rank (1-based): lower = floor(p*(n-1)) + 1, upper = ceil(...) + 1
-    wanted = ranked.select(*group, "__x", "__pos", "__n", F.explode(probs_arr).alias("prob"))
+    ranked = running_totals(with_stats, group, bucket, [F.col("__x")], {"__last": F.col("__k")}, suffix="")
+    wanted = ranked.select("*", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("prob"))
     at = F.col("prob") * (F.col("__n") - 1)
-    hit = wanted.where((F.col("__pos") == F.floor(at) + 1) | (F.col("__pos") == F.ceil(at) + 1))
-    return hit.groupBy(*group, "prob").agg(
-        (
-            F.min_by("__x", "__pos")
-            + (F.max_by("__x", "__pos") - F.min_by("__x", "__pos")) * (F.first(at) - F.floor(F.first(at)))
-        ).alias("quantile")
-    )
+    holds = lambda position: (position > F.col("__last") - F.col("__k")) & (position <= F.col("__last"))
+    low, high = (F.max(F.when(holds(f(at) + 1), F.col("__x"))) for f in (F.floor, F.ceil))
+    hit = wanted.where(holds(F.floor(at) + 1) | holds(F.ceil(at) + 1))
+    return hit.groupBy(*group, "prob").agg((low + (high - low) * (F.first(at) - F.floor(F.first(at)))).alias("quantile"))
 
 
 def strategy_table(

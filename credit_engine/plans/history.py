@@ -309,3 +309,25 @@ def drop_collinear_wide_features(spark: SparkSession, folder: str, threshold: fl
     write_table(test_a.drop(*[c for c in dropped if c in test_a.columns]), run, "selected_test")
     label = F.create_map(*[x for c in feats for x in (F.lit(c), F.lit(names[c]))])
     return drops.select(label[F.col("feature")].alias("feature"), label[F.col("partner")].alias("partner"), "abs_corr")
+
+
+def repayment_record_by_client(spark: SparkSession, folder: str) -> DataFrame:
+    """How late and how incompletely each applicant paid the instalments of earlier loans.
+
+    Payments for one instalment are added up; what was overpaid on one doesn't
+    make up for another.  Repeated rows count once."""
+    due = ["SK_ID_CURR", "SK_ID_PREV", "NUM_INSTALMENT_VERSION", "NUM_INSTALMENT_NUMBER", "DAYS_INSTALMENT", "AMT_INSTALMENT"]
+    payments = tb.read_table(spark, folder, tb.INSTALLMENTS_PAYMENTS).select(*due, "DAYS_ENTRY_PAYMENT", "AMT_PAYMENT").distinct()
+    instalments = payments.groupBy(*due).agg(
+        F.coalesce(F.sum("AMT_PAYMENT"), F.lit(0.0)).alias("paid"), F.max("DAYS_ENTRY_PAYMENT").alias("last_paid")
+    )
+    late = F.col("last_paid") - F.col("DAYS_INSTALMENT")
+    late = F.when(late.isNotNull(), F.greatest(late, F.lit(0.0)))
+    missing = F.greatest(F.col("AMT_INSTALMENT") - F.col("paid"), F.lit(0.0))
+    return instalments.groupBy("SK_ID_CURR").agg(
+        F.count("*").alias("instalments"),
+        F.count_if(late > 0).alias("late_instalments"),
+        F.max(late).alias("max_days_late"),
+        F.avg(late).alias("mean_days_late"),
+        F.round(F.sum(missing), 3).alias("amount_missing"),
+    )

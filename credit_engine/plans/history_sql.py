@@ -77,3 +77,15 @@ INSTALLMENTS_BY_CLIENT_SQL = _TWO_LEVEL.format(
 INSTALLMENTS_BY_CLIENT_UNWEIGHTED_SQL = _TWO_LEVEL.format(
     casts=_casts(INSTALLMENTS_NUMERIC), table="installments_payments", prefix="installments", weight="1"
 )
+
+REPAYMENT_RECORD_BY_CLIENT_SQL = """
+WITH p AS (SELECT DISTINCT * FROM installments_payments),
+i AS (SELECT SK_ID_CURR, AMT_INSTALMENT, coalesce(sum(AMT_PAYMENT) FILTER (NOT isnan(AMT_PAYMENT)), 0) AS paid,
+             greatest(max(DAYS_ENTRY_PAYMENT) FILTER (NOT isnan(DAYS_ENTRY_PAYMENT)) - DAYS_INSTALMENT, 0) AS late,
+             count(DAYS_ENTRY_PAYMENT) FILTER (NOT isnan(DAYS_ENTRY_PAYMENT)) AS dated
+      FROM p GROUP BY SK_ID_CURR, SK_ID_PREV, NUM_INSTALMENT_VERSION, NUM_INSTALMENT_NUMBER, DAYS_INSTALMENT, AMT_INSTALMENT)
+SELECT SK_ID_CURR, count(*) AS instalments, count(*) FILTER (dated > 0 AND late > 0) AS late_instalments,
+       max(late) FILTER (dated > 0) AS max_days_late, avg(late) FILTER (dated > 0) AS mean_days_late,
+       round(coalesce(sum(AMT_INSTALMENT - paid) FILTER (AMT_INSTALMENT > paid), 0), 3) AS amount_missing
+FROM i GROUP BY SK_ID_CURR
+"""

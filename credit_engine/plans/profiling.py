@@ -19,6 +19,8 @@ from credit_engine.operators.describe import describe_features, joined_descripti
 from credit_engine.operators.selection import missing_shares
 from credit_engine.plans.history import bureau_balance_features, bureau_numeric_features
 from credit_engine.sources import tables as tb
+from credit_engine.sources.csv import column_summary, read_csv, write_csv
+from credit_engine.sources.schemas import COLUMNS_DESCRIPTION_SCHEMA, SCHEMAS
 from credit_engine.sources.storage import new_run_folder, write_table
 
 KEY, LABEL = tb.CLIENT_KEY, tb.LABEL
@@ -257,3 +259,16 @@ def load_history_tables(spark: SparkSession, folder: str) -> DataFrame:
     from credit_engine.sources.load import load_tables
 
     return load_tables(spark, folder, new_run_folder(spark, "load_history_tables"))
+
+
+def csv_table_exchange(spark: SparkSession, folder: str, dictionary_encoding: str = "UTF-16") -> DataFrame:
+    """Write all loan tables and the data dictionary as CSV, read them back and describe every column."""
+    out = new_run_folder(spark, "csv_table_exchange")
+    schemas = SCHEMAS | {tb.COLUMNS_DESCRIPTION: COLUMNS_DESCRIPTION_SCHEMA}
+    report = None
+    for name, schema in schemas.items():
+        encoding = dictionary_encoding if name == tb.COLUMNS_DESCRIPTION else "UTF-8"
+        write_csv(tb.read_table(spark, folder, name), f"{out}/{name}.csv", encoding)
+        summary = column_summary(read_csv(spark, f"{out}/{name}.csv", schema, encoding), name)
+        report = summary if report is None else report.unionByName(summary)
+    return report

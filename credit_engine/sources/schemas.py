@@ -55,6 +55,8 @@ SCHEMAS = {
     ),
 }
 
+COLUMNS_DESCRIPTION_SCHEMA = "Table string, Row string, Description string, Special string"
+
 # table -> (own key, parent key column, parent tables)
 LINKS = {
     "application_train": ("SK_ID_CURR", None, ()),
