@@ -7,17 +7,22 @@ aggregation each and come back in long form.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import PCA
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from credit_engine.functions.columns import col, string_columns, to_long
+from credit_engine.functions.columns import col, logical_names, string_columns, to_long
 from credit_engine.functions.scoring import days_to_years, gender_label
 from credit_engine.operators import profile as pf
 from credit_engine.operators.aggregate import child_count
 from credit_engine.operators.columns import duplicate_columns, one_hot, storage_type_rules
 from credit_engine.operators.describe import describe_features, joined_descriptions
+from credit_engine.operators.drift import distribution_gaps
+from credit_engine.operators.preprocess import fit_medians, fit_scaler, impute, medians_dict, scale
+from credit_engine.operators.segments import assign, settled_centres
 from credit_engine.operators.selection import missing_shares
-from credit_engine.plans.history import bureau_balance_features, bureau_numeric_features
+from credit_engine.plans.history import bureau_balance_features, bureau_numeric_features, encoded_wide
 from credit_engine.sources import tables as tb
 from credit_engine.sources.csv import column_summary, read_csv, write_csv
 from credit_engine.sources.schemas import COLUMNS_DESCRIPTION_SCHEMA, SCHEMAS
@@ -272,3 +277,42 @@ def csv_table_exchange(spark: SparkSession, folder: str, dictionary_encoding: st
         summary = column_summary(read_csv(spark, f"{out}/{name}.csv", schema, encoding), name)
         report = summary if report is None else report.unionByName(summary)
     return report
+
+
+def feature_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Null shares and distribution gap of every model feature between training and new applicants."""
+    out = new_run_folder(spark, "feature_drift_report")
+    train, test, _ = encoded_wide(spark, folder, out)
+    features = [c for c in test.columns if c != KEY]
+    names = logical_names(train)
+    exact = F.create_map(*[x for f in features for x in (F.lit(f), F.lit(names[f]))])
+    return distribution_gaps(train, test, features, out).select(
+        exact[F.col("feature")].alias("feature"), F.col("null_share_1").alias("null_share_train"), F.col("null_share_2").alias("null_share_test"), "drift"
+    )
+
+
+def applicant_segments(spark: SparkSession, folder: str, clusters: int = 5, axes: tuple[int, int] = (1, 2), seed: int = 42) -> DataFrame:
+    """Segments of applicants with similar features, and their place on two principal axes.
+
+    Also writes size and mean scaled features of each segment, the bound of the
+    plane (largest coordinate / 0.9) and the explained variance of both axes."""
+    out = new_run_folder(spark, "applicant_segments")
+    train = _train(spark, folder)
+    medians = medians_dict(fit_medians(train, pf.numeric_features(train)))
+    features = list(medians)
+    filled = impute(train.select(KEY, *[col(f) for f in features]), medians)
+    scaling = {r["feature"]: (r["mean"], r["scale"]) for r in fit_scaler(filled, features).collect()}
+    rows = write_table(scale(filled, scaling).select(KEY, F.array(*[col(f) for f in features]).alias("x")), out, "scaled")
+    centres = settled_centres(rows, clusters, seed)
+    pca = PCA(k=max(axes), inputCol="v", outputCol="p").fit(rows.select(array_to_vector("x").alias("v")))
+    placed = pca.transform(assign(rows, centres, KEY).withColumn("v", array_to_vector("x"))).withColumn("p", vector_to_array("p"))
+    segments = write_table(
+        placed.select(KEY, "cluster", "distance", *[F.col("p")[axis - 1].alias(name) for axis, name in zip(axes, "xy")]), out, "segments"
+    )
+    profile = [(k, f, float(v)) for k, centre in enumerate(centres, 1) for f, v in zip(features, centre)]
+    sizes = segments.groupBy("cluster").agg(F.count("*").alias("size"))
+    write_table(spark.createDataFrame(profile, "cluster int, feature string, mean double").join(sizes, "cluster"), out, "profile")
+    explained = [float(pca.explainedVariance[axis - 1]) for axis in axes]
+    bound = F.max(F.greatest(F.abs("x"), F.abs("y"))) / 0.9
+    write_table(segments.agg(bound.alias("bound")).withColumns({f"explained_{n}": F.lit(v) for n, v in zip("xy", explained)}), out, "plane")
+    return segments
