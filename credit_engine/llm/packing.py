@@ -8,6 +8,7 @@ documents that resemble each other and only the last one is padded.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -26,11 +27,42 @@ _PIECE = "start long, length long, ids_crc32 long, doc_tokens long, sequence_id
 
 @lru_cache(maxsize=1)
 def _tokenizer(path: str) -> Tokenizer:
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core already
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
     return tokenizer
 
 
+class WordIds:
+    """Token ids of texts, put together from the remembered ids of their words.
+
+    No token of this vocabulary spans white space, so a text has the ids of its
+    words in a row.  Memory holds about ``most`` short words and then starts anew.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, most: int = 1 << 19, longest: int = 64):
+        self.tokenizer, self.most, self.longest = tokenizer, most, longest
+        self.known: dict[str, bytes] = {}
+
+    def of(self, text: str) -> np.ndarray:
+        words = text.replace("\n", " ").split(" ")
+        if len(self.known) > self.most:
+            self.known.clear()
+        new = list(set(words).difference(self.known))
+        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        self.known.update((word, np.array(ids.ids, "<u4").tobytes()) for word, ids in zip(new, found))
+        ids = np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
+        for word in new:
+            if len(word) > self.longest:
+                del self.known[word]
+        return ids
+
+
+@lru_cache(maxsize=1)
+def _word_ids(path: str) -> WordIds:
+    return WordIds(_tokenizer(path))
+
+
 @lru_cache(maxsize=1)
 def _directions() -> np.ndarray:
     """A fixed random direction for each of 65,536 hashed tokens."""
@@ -63,11 +95,11 @@ def hilbert_keys(places: np.ndarray, bits: int = BITS) -> np.ndarray:
 
 def _tokens(path: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, directions = _tokenizer(path), _directions()
+        ids_of, directions = _word_ids(path).of, _directions()
         for batch in batches:
             packed, sizes, vectors = [], [], []
             for text in batch.column("text"):
-                ids = np.array(tokenizer.encode(text.as_py() or "", add_special_tokens=False).ids + [end_id], "<u4")
+                ids = np.append(ids_of(text.as_py() or ""), np.array(end_id, "<u4"))
                 total = directions[ids & 0xFFFF].sum(axis=0)
                 vectors.append(total / max(float(np.sqrt((total**2).sum())), 1e-9))
                 sizes.append(len(ids))

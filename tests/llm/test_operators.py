@@ -125,6 +125,16 @@ def test_packing_is_an_exact_round_trip(spark, small_dir, odd_docs):
         assert at == 2048 or number == max(sequences)
 
 
+def test_ids_from_remembered_words_equal_those_of_whole_texts(spark, data_dir, odd_docs):
+    """Odd white space, marks that join letters and strings of special tokens are made up for the test."""
+    tokenizer = packing._tokenizer(jobs.tokenizer_path())
+    texts = [r.text or "" for r in sample(spark, data_dir, odd_docs).collect()]
+    texts += ["a\x1cb \x85 c\u2003d\r\ne", "e \u0301 e\u0301x \u0301", "ΟΔΟΣ ΣΑΣ.", "it's 'S  x' s", "<|endoftext|> <| endoftext|>", "한국 어 \u1112\u1161\u11ab", "x" * 500 + " " + "y" * 70]
+    words = packing.WordIds(tokenizer, most=1000)
+    for text in texts:
+        assert words.of(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_hilbert_curve_moves_one_step_at_a_time():
     import numpy as np
 
