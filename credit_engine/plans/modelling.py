@@ -25,7 +25,7 @@ from credit_engine.operators.ordering import hash_positions
 from credit_engine.operators.preprocess import fit_medians, fit_scaler, impute, medians_dict, scale
 from credit_engine.operators.profile import numeric_features
 from credit_engine.sources import tables as tb
-from credit_engine.sources.storage import new_run_folder, write_table
+from credit_engine.sources.storage import checkpoint_root, files_stamp, new_run_folder, read_if_written, write_table
 
 KEY, LABEL = tb.CLIENT_KEY, tb.LABEL
 SEED = 42
@@ -208,12 +208,29 @@ def imbalance_comparison(spark: SparkSession, folder: str, trees: int = 200) ->
 # ---- the scoring bundle ------------------------------------------------------------
 
 
-def build_bundle(spark: SparkSession, folder: str, path: str, top: int = 50, threshold: float = 0.384, trees: int = 200) -> DataFrame:
+#: Features that new applicants supply beside the numeric ones, and how they follow from an application.
+FEMALE_FLAG = "CODE_GENDER_F"
+HIGHER_EDUCATION_FLAG = "NAME_EDUCATION_TYPE_Higher education"
+REQUEST_FLAGS = {FEMALE_FLAG: ("CODE_GENDER", "F"), HIGHER_EDUCATION_FLAG: ("NAME_EDUCATION_TYPE", "Higher education")}
+
+
+def with_request_flags(applications: DataFrame) -> DataFrame:
+    """Add the 0/1 features for gender and education."""
+    flags = {name: F.coalesce((col(source) == value).cast("double"), F.lit(0.0)) for name, (source, value) in REQUEST_FLAGS.items()}
+    return applications.select("*", *[flag.alias(name) for name, flag in flags.items()])
+
+
+def build_bundle(
+    spark: SparkSession, folder: str, path: str, top: int = 50, threshold: float = 0.384, trees: int = 200, for_requests: bool = False
+) -> DataFrame:
     """Fit medians and weighted boosted trees on all labelled rows, keep the ``top`` most
     important features, refit on them, and save everything a scorer needs under ``path``:
     the model, the medians, the feature list and threshold, 30,000 train and 1,000 test
-    sample rows, and the data dictionary.  Returns the kept-feature table."""
-    train, test = tb.applicants(spark, folder)
+    sample rows, and the data dictionary.  Returns the kept-feature table.
+
+    With ``for_requests`` the features for gender and education join the kept ones."""
+    train, test = (with_request_flags(df) if for_requests else df for df in tb.applicants(spark, folder))
+    always = list(REQUEST_FLAGS) if for_requests else []
     feats = numeric_features(train)
     medians = fit_medians(train, feats)
     med = medians_dict(medians)
@@ -221,11 +238,14 @@ def build_bundle(spark: SparkSession, folder: str, path: str, top: int = 50, thr
     filled = impute(train, med, [f for f in feats if f not in med])
     w = sp.class_weights(train, LABEL).select(LABEL, "ratio_weight")
     weighted = md.training_frame(filled.join(F.broadcast(w), LABEL))
-    first = md.boosted_trees(kept, LABEL, "ratio_weight", trees=trees).fit(weighted)
-    imp = sorted(md.importances(first, kept), key=lambda t: (-t[1], t[0]))
-    chosen = imp[:top]
+    grow = lambda features: md.boosted_trees(features, LABEL, "ratio_weight", trees=trees).fit(weighted)
+    ranked = lambda model, features: sorted(md.importances(model, features), key=lambda t: (-t[1], t[0]))
+    if len(kept) > top + len(always):
+        choice = [f for f in kept if f not in always]
+        kept = [f for f, _ in ranked(grow(choice), choice)[:top]] + always
+    final = grow(kept)
+    chosen = ranked(final, kept)
     names = [f for f, _ in chosen]
-    final = md.boosted_trees(names, LABEL, "ratio_weight", trees=trees).fit(weighted)
     final.write().overwrite().save(f"{path}/model")
     table = spark.createDataFrame(
         [(f, i + 1, float(v), float(med[f]) if f in med else None) for i, (f, v) in enumerate(chosen)],
@@ -263,29 +283,17 @@ class Bundle:
         return md.positive_score(self.model, ready, keep)
 
 
-def bundle_for(spark: SparkSession, folder: str) -> str:
-    """The bundle trained on this folder's tables, built once per run folder root and
-    reused by the scoring jobs that follow."""
-    from credit_engine.sources.storage import checkpoint_root
-    import hashlib
-    import os
-
-    stamp = []
-    for n in (tb.APPLICATION_TRAIN, tb.APPLICATION_TEST, tb.COLUMNS_DESCRIPTION):
-        p = tb.table_path(folder, n)
-        try:
-            st = os.stat(p)
-            stamp.append(f"{p}:{st.st_size}:{int(st.st_mtime)}")
-        except OSError:
-            stamp.append(p)
-    digest = hashlib.sha1("|".join(stamp).encode()).hexdigest()[:16]
-    path = f"{checkpoint_root(spark)}/credit_engine/bundles/{digest}"
-    try:
-        spark.read.parquet(f"{path}/settings").first()
-        return path
-    except Exception:
-        build_bundle(spark, folder, path)
-        return path
+def bundle_for(spark: SparkSession, folder: str, for_requests: bool = False) -> str:
+    """The bundle trained on this folder's tables as they are now.
+
+    Its path follows from the files of these tables, so changed data gets a new
+    bundle and a finished one is never changed.  Settings are written last and
+    mark a bundle as finished."""
+    stamp = files_stamp(spark, *[tb.table_path(folder, n) for n in (tb.APPLICATION_TRAIN, tb.APPLICATION_TEST, tb.COLUMNS_DESCRIPTION)])
+    path = f"{checkpoint_root(spark)}/credit_engine/bundles/{stamp[:24]}{'-requests' * for_requests}"
+    if read_if_written(spark, f"{path}/settings") is None:
+        build_bundle(spark, folder, path, for_requests=for_requests)
+    return path
 
 
 def final_model_bundle(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -36,3 +38,20 @@ def write_table(df: DataFrame, folder: str, name: str, mode: str = "overwrite")
     path = f"{folder.rstrip('/')}/{name}"
     df.write.mode(mode).parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or nothing if there is none; any other failure is an error."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def files_stamp(spark: SparkSession, *paths: str) -> str:
+    """A hash of names, sizes and times of all files of some tables, in any store that Spark reads."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    one = F.sha2(F.concat_ws("|", "path", "length", F.unix_micros("modificationTime")), 256)
+    return files.agg(F.sha2(F.concat_ws(",", F.array_sort(F.collect_list(one))), 256)).first()[0]

@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+from datetime import timedelta
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -9,20 +10,23 @@ from pyspark.sql import functions as F
 from credit_engine.plans.modelling import Bundle, build_bundle
 from credit_engine.plans.scoring import score_parsed
 from credit_engine.sources import requests as rq
+from credit_engine.sources.storage import files_stamp
 from credit_engine.streaming import requests as stream
 
 
 def test_stream_restart_is_exactly_once(spark, small_dir):
     run = tempfile.mkdtemp(prefix="stream-test-", dir="/tmp")
-    build_bundle(spark, small_dir, f"{run}/bundle", trees=3)
+    build_bundle(spark, small_dir, f"{run}/bundle", trees=3, for_requests=True)
     bundle = Bundle(spark, f"{run}/bundle")
     test = spark.read.parquet(f"{small_dir}/application_test.parquet")
     raw = spark.read.parquet(f"{small_dir}/scoring_requests.parquet")
     rows = raw.orderBy("request_id").collect()
+    # Made up for the test: one request is delivered again with an earlier arrival.
+    early = rows[0].asDict() | {"received_at": rows[0].received_at - timedelta(days=30)}
     # the requests arrive as three files; every request id is re-delivered once in a later file
     src = f"{run}/incoming"
     os.makedirs(src)
-    parts = [rows[: len(rows) // 2], rows[len(rows) // 2 :] + rows[:2], rows[-3:]]
+    parts = [rows[: len(rows) // 2], rows[len(rows) // 2 :] + rows[:2], [*rows[-3:], tuple(early.values())]]
     schema = raw.schema
 
     def drop_file(i):
@@ -41,3 +45,31 @@ def test_stream_restart_is_exactly_once(spark, small_dir):
     a = got.select("request_id", "kind", "status", "score", "band").toPandas().sort_values("request_id").reset_index(drop=True)
     b = batch.select("request_id", "kind", "status", "score", "band").toPandas().sort_values("request_id").reset_index(drop=True)
     pd.testing.assert_frame_equal(a, b, check_dtype=False)
+    assert got.where(F.col("request_id") == rows[0].request_id).first().received_at == early["received_at"]
+
+
+def test_gender_and_education_reach_the_model(spark, small_dir, tmp_path):
+    """In these applications, made up for the test, only women with higher education default."""
+    train = spark.read.parquet(f"{small_dir}/application_train.parquet")
+    women = (F.col("CODE_GENDER") == "F") & (F.col("NAME_EDUCATION_TYPE") == "Higher education")
+    mixed = train.withColumn("CODE_GENDER", F.when(F.col("SK_ID_CURR") % 2 == 0, "F").otherwise("M")).withColumn(
+        "NAME_EDUCATION_TYPE", F.when(F.col("SK_ID_CURR") % 3 > 0, "Higher education").otherwise("Other")
+    )
+    mixed.withColumn("TARGET", women.cast("int")).write.parquet(f"{tmp_path}/application_train.parquet")
+    for name in ("application_test", "columns_description"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    build_bundle(spark, str(tmp_path), f"{tmp_path}/bundle", trees=5, for_requests=True)
+    bundle = Bundle(spark, f"{tmp_path}/bundle")
+    body = '{"id": "", "gender": %d, "amt": 500000, "age": 40, "education": %d, "ext3": 0.5}'
+    asked = spark.createDataFrame([(10 * g + e, None, body % (g, e)) for g in (0, 1) for e in (0, 1)], "request_id long, received_at timestamp, body string")
+    test = spark.read.parquet(f"{tmp_path}/application_test.parquet")
+    scores = {r.request_id: r.score for r in score_parsed(rq.parse_scoring_requests(asked), test, bundle).collect()}
+    assert scores[11] > 0.5 > max(scores[0], scores[1], scores[10])
+
+
+def test_changed_tables_get_a_new_stamp(spark, tmp_path):
+    spark.range(5).write.parquet(f"{tmp_path}/a")
+    before = files_stamp(spark, f"{tmp_path}/a")
+    assert files_stamp(spark, f"{tmp_path}/a") == before
+    spark.range(1).write.mode("append").parquet(f"{tmp_path}/a")
+    assert files_stamp(spark, f"{tmp_path}/a") != before
