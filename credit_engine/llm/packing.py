@@ -12,6 +12,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -49,8 +50,13 @@ class WordIds:
         if len(self.known) > self.most:
             self.known.clear()
         new = list(set(words).difference(self.known))
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update((word, np.array(ids.ids, "<u4").tobytes()) for word, ids in zip(new, found))
+        if new:
+            # Encoded as one text; where a token begins tells its word.
+            found = self.tokenizer.encode(" ".join(new), add_special_tokens=False)
+            begins = np.cumsum([0, *(len(word) + 1 for word in new)])
+            firsts = np.fromiter(chain.from_iterable(found.offsets), np.int64, 2 * len(found))[::2]
+            cuts, raw = (4 * np.searchsorted(firsts, begins)).tolist(), np.array(found.ids, "<u4").tobytes()
+            self.known.update((word, raw[start:end]) for word, start, end in zip(new, cuts, cuts[1:]))
         ids = np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
         for word in new:
             if len(word) > self.longest:
