@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 SPACE = r"[\x20\x09-\x0D]+"
 #: A line that ends like this holds a sentence, a quotation or a lead-in.
-SENTENCE_END = r"[.!?…:;。！？][\"'”’»)\]]*[\x20\x09-\x0D]*$"
+SENTENCE_END = r"[.!?…:;。！？।॥؟۔؛።][\"'”’»)\]]*[\x20\x09-\x0D]*$"
 #: What stands between links.  Quotation marks and a dot inside a word or number do not.
 SEPARATOR = r"[|•]|(?<![\p{L}\p{N}])·|·(?![\p{L}\p{N}])|(?<=\s)[»›](?=\s)|(?<=\p{L})[»›](?=\p{L})"
 #: Lines that are one link.

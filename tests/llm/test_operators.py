@@ -90,6 +90,13 @@ def test_line_rules_remove_furniture_and_keep_prose(spark):
     assert not got[2].kept
 
 
+def test_sentences_in_other_scripts_stay(spark):
+    lines = ["वह घर{} गया।", "هل أنت{} بخير؟", "وہ گھر{} گیا۔", "ሰላም{} ነው።", "他走{}了。"] * 12
+    text = "\n".join(line.format(i) for i, line in enumerate(lines))
+    (found,) = rules.clean_lines(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert found.rules.kept and found.rules.cleaned == text
+
+
 def test_lines_that_only_mention_a_notice_stay(spark):
     story = " ".join(f"word{i}" for i in range(60))
     stay = [
