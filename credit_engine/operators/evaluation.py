@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from credit_engine.operators.ordering import running_totals
@@ -96,6 +96,53 @@ def calibration_curve(scores: DataFrame, bins: int = 50) -> DataFrame:
     )
 
 
+def quantile_calibration(scores: DataFrame, bins: int = 50) -> DataFrame:
+    """Rows, mean score and positive share per model in bins of equally many rows.
+
+    Bin edges are the linear-interpolation quantiles k/bins of the scores, each
+    edge belonging to the bin above it.  A score thus lies in bin k if the last
+    row that has it stands at k/bins of the order or later.  Equal scores share
+    a bin, and bins without rows are left out.
+    """
+    counts = distinct_score_counts(scores)
+    ascending = (F.lit(SCORE_BUCKETS - 1) - score_bucket()).cast("long")
+    size = F.col("pos") + F.col("neg")
+    ranked = running_totals(counts, ["model"], ascending, [F.col("score")], {"upto": size}, suffix="")
+    totals = counts.groupBy("model").agg(F.sum(size).alias("n"))
+    place = F.when(F.col("n") > 1, F.floor(F.expr(f"({bins} * (upto - 1)) div (n - 1)"))).otherwise(F.lit(bins))
+    return (
+        ranked.join(totals, "model")
+        .groupBy("model", F.least(place, F.lit(bins - 1)).cast("int").alias("bin"))
+        .agg(
+            F.sum(size).alias("rows"),
+            (F.sum(F.col("score") * size) / F.sum(size)).alias("mean_score"),
+            (F.sum("pos") / F.sum(size)).alias("positive_share"),
+        )
+    )
+
+
+def outcomes_by_group(decisions: DataFrame, attributes: dict[str, Column]) -> DataFrame:
+    """How often applicants of each group default, are rejected, and are judged wrongly.
+
+    ``decisions`` holds ``label`` (1 = default) and ``rejected`` beside the columns
+    that ``attributes`` use.  Every applicant counts once per attribute; a missing
+    value is a group of its own."""
+    groups = F.explode(F.array(*[F.struct(F.lit(name).alias("attribute"), value.cast("string").alias("group_value")) for name, value in attributes.items()]))
+    share = lambda of, among: F.try_divide(F.count_if(of & among).cast("double"), F.count_if(among).cast("double"))
+    default, rejected, anyone = F.col("label") == 1, F.col("rejected"), F.lit(True)
+    return (
+        decisions.select("label", "rejected", groups.alias("group"))
+        .groupBy("group.attribute", "group.group_value")
+        .agg(
+            F.count("*").alias("applicants"),
+            share(default, anyone).alias("default_rate"),
+            share(rejected, anyone).alias("rejected_share"),
+            share(rejected, ~default).alias("repaid_rejected_share"),
+            share(~rejected, default).alias("default_accepted_share"),
+        )
+    )
+
+
 def exact_quantiles(df: DataFrame, group: Sequence[str], value: str, probs: Sequence[float]) -> DataFrame:
     """Linear-interpolation quantiles (position p * (n - 1) of the sorted values) per group.
 

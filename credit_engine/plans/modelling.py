@@ -49,11 +49,6 @@ def imputed(fit: DataFrame, others: Sequence[DataFrame], feats: list[str]) -> tu
     return kept, impute(fit, m, drop), [impute(o, m, drop) for o in others]
 
 
-def with_missing_flags(df: DataFrame, feats: list[str], flagged: list[str]) -> DataFrame:
-    """Add a 0/1 missing indicator per flagged feature (computed before imputation)."""
-    return df.select("*", *[col(f).isNull().cast("double").alias(f"{f}__missing") for f in flagged])
-
-
 def folds(df: DataFrame, k: int = 5, seed: int = SEED) -> DataFrame:
     """Stratified fold number 0..k-1 per row, from seeded hash positions within each class."""
     return hash_positions(df, KEY, seed, partition=[LABEL], name="__pos").withColumn(
@@ -145,66 +140,6 @@ def train_svm(spark: SparkSession, folder: str, grid=(0.1, 1.0, 10.0)) -> DataFr
     return md.positive_score(platt[best], margins, [KEY, LABEL]).withColumn("C", F.lit(float(best)))
 
 
-def imbalance_comparison(spark: SparkSession, folder: str, trees: int = 200) -> DataFrame:
-    """A logistic baseline and six boosted-tree variants for the rare label, compared on
-    one untouched stratified holdout (AUC, log-loss, best acceptance strategy).
-
-    Variants: plain, undersampled, positives weighted (neg/pos)/3, SMOTE to balance,
-    SMOTE to 1:10 then undersampling to 1:2, and weighted with plain median imputation.
-    Boosted trees cannot take missing values, so the non-'imputed' variants see median
-    fills plus a missing indicator per feature that has nulls.
-    """
-    from credit_engine.operators.smote import smote_resample
-
-    fit, hold, feats = split_train(spark, folder)
-    nulls = fit.agg(*[F.count_if(col(f).isNull()).alias(f) for f in feats]).first().asDict()
-    flagged = [f for f in feats if nulls[f]]
-    fit_f = with_missing_flags(fit, feats, flagged)
-    hold_f = with_missing_flags(hold, feats, flagged)
-    kept, fit_i, (hold_i, fit_fi, hold_fi) = imputed(fit, [hold, fit_f, hold_f], feats)
-    flag_cols = [f"{f}__missing" for f in flagged]
-    kept_f = kept + flag_cols
-    run = new_run_folder(spark, "imbalance_comparison")
-    w = sp.class_weights(fit, LABEL).select(LABEL, "ratio_weight")
-    weighted_f = fit_fi.join(F.broadcast(w), LABEL)
-    weighted_i = fit_i.join(F.broadcast(w), LABEL)
-    under_f = sp.undersample(fit_fi, KEY, LABEL, SEED)
-    smote_f = smote_resample(fit_fi, KEY, LABEL, kept_f, minority_share=1.0, seed=SEED)
-    smote_u = sp.undersample(smote_resample(fit_fi, KEY, LABEL, kept_f, minority_share=0.1, seed=SEED), KEY, LABEL, SEED, ratio=0.5)
-    n_fit = fit_i.count()
-    fit_s, (hold_s,) = _scaled(fit_i, [hold_i], kept)
-
-    def gbt(frame, feats_, weight=None):
-        return lambda: md.boosted_trees(feats_, LABEL, weight, trees=trees).fit(md.training_frame(frame))
-
-    tasks = {
-        "logistic": lambda: md.logistic(kept, n_fit, 1.0, LABEL).fit(fit_s),
-        "trees_plain": gbt(fit_fi, kept_f),
-        "trees_undersampled": gbt(under_f, kept_f),
-        "trees_weighted": gbt(weighted_f, kept_f, "ratio_weight"),
-        "trees_smote": gbt(smote_f, kept_f),
-        "trees_smote_undersampled": gbt(smote_u, kept_f),
-        "trees_weighted_imputed": gbt(weighted_i, kept, "ratio_weight"),
-    }
-    fitted = md.fit_all(tasks, workers=7)
-    inputs = {
-        "logistic": hold_s, "trees_weighted_imputed": hold_i,
-    }
-    parts = []
-    for name, model in fitted.items():
-        frame = inputs.get(name, hold_fi)
-        s = md.positive_score(model, frame, [KEY, LABEL, "AMT_CREDIT"]).select(
-            KEY, F.lit(name).alias("model"), "score", F.col(LABEL).alias("label"), F.col("AMT_CREDIT").alias("amount")
-        )
-        parts.append(s)
-    scores = parts[0]
-    for p in parts[1:]:
-        scores = scores.unionByName(p)
-    scores = write_table(scores, run, "holdout_scores")
-    write_table(ev.strategy_table(scores), run, "strategies")
-    return ev.evaluate_models(scores)
-
-
 # ---- the scoring bundle ------------------------------------------------------------
 
 

@@ -10,6 +10,7 @@ sub-folder; nothing is ever deleted here.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -55,3 +56,18 @@ def files_stamp(spark: SparkSession, *paths: str) -> str:
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
     one = F.sha2(F.concat_ws("|", "path", "length", F.unix_micros("modificationTime")), 256)
     return files.agg(F.sha2(F.concat_ws(",", F.array_sort(F.collect_list(one))), 256)).first()[0]
+
+
+def output_for(spark: SparkSession, job: str, tables: list[str], build: Callable[[str], object]) -> str:
+    """The folder holding this job's output for ``tables`` as they are now.
+
+    ``build`` fills a fresh folder if no finished run over the same files is
+    known, so jobs that start from the same output share one run of it."""
+    known = f"{checkpoint_root(spark)}/credit_engine/finished/{job}-{files_stamp(spark, *tables)[:24]}"
+    finished = read_if_written(spark, known)
+    if finished is not None and (row := finished.first()):
+        return row["folder"]
+    folder = new_run_folder(spark, job)
+    build(folder)
+    spark.createDataFrame([(folder,)], "folder string").write.mode("append").parquet(known)
+    return folder
