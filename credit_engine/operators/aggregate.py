@@ -281,3 +281,20 @@ def aggregate_client(
     loans, names = loans_from_partials(partials, loan_key, numeric, levels, prefix)
     links = partials.select(loan_key, client_key, "__rows")
     return roll_up(loans, links, loan_key, client_key, names, weight="__rows" if weighted else None)
+
+
+def means_by_period(df: DataFrame, key: str, columns: Sequence[str], periods: dict[str, Column]) -> DataFrame:
+    """Per ``key`` and column: number and mean of the values in each period.
+
+    A period is a condition on the rows.  One aggregation serves all columns and
+    periods; its sums are formed before rows move, so a busy key stays small.
+    Keys without a row in ``df`` have none here either."""
+    types = {f.name: f.dataType for f in df.schema.fields}
+    stats = []
+    for c in columns:
+        of = {p: F.when(inside, value(c, types[c])) for p, inside in periods.items()}
+        counts = [F.count(v).alias(f"{p}_count") for p, v in of.items()]
+        means = [F.avg(v).alias(f"{p}_mean") for p, v in of.items()]
+        stats.append(F.struct(F.lit(c).alias("column_name"), *counts, *means))
+    grouped = df.where(col(key).isNotNull()).groupBy(col(key).alias(key)).agg(F.array(*stats).alias("__stats"))
+    return grouped.select(col(key), F.inline("__stats"))

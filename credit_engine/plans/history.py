@@ -14,10 +14,12 @@ tables keep their hash partitioning across joins.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from credit_engine.functions.columns import col, logical_names, string_columns, to_long
+from credit_engine.functions.columns import col, logical_names, numeric_columns, string_columns, to_long
 from credit_engine.operators.aggregate import (
     agg_categorical,
     agg_numeric,
@@ -26,11 +28,13 @@ from credit_engine.operators.aggregate import (
     child_count,
     count_categorical,
     fit_levels,
+    means_by_period,
     roll_up,
 )
-from credit_engine.operators.columns import align, columns_over_null_share, null_share_table, one_hot
+from credit_engine.operators.columns import align, columns_over_null_share, mostly_missing, one_hot
+from credit_engine.operators.migration import state_migration
 from credit_engine.sources import tables as tb
-from credit_engine.sources.storage import new_run_folder, write_table
+from credit_engine.sources.storage import new_run_folder, side_by_side, write_table
 
 KEY = tb.CLIENT_KEY
 
@@ -158,11 +162,11 @@ def external_wide(spark: SparkSession, folder: str, run: str) -> tuple[DataFrame
     train, test = tb.applicants(spark, folder)
     bureau = tb.read_table(spark, folder, tb.BUREAU)
     balance = tb.read_table(spark, folder, tb.BUREAU_BALANCE)
-    feats = [
-        write_table(bureau_categorical_features(bureau), run, "bureau_categorical"),
-        write_table(bureau_numeric_features(bureau), run, "bureau_numeric"),
-        write_table(bureau_balance_features(bureau, balance), run, "bureau_balance"),
-    ]
+    written = side_by_side({
+        "bureau": lambda: write_table(agg_numeric_and_counts(bureau, KEY, "bureau"), run, "bureau"),
+        "bureau_balance": lambda: write_table(bureau_balance_features(bureau, balance), run, "bureau_balance"),
+    })
+    feats = list(written.values())
     names = [c for f in feats for c in feature_names(f)]
     train_w = write_table(attach(train, feats), run, "external_train")
     test_w = write_table(attach(test, feats), run, "external_test")
@@ -193,37 +197,33 @@ def internal_wide(
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Wide train and test tables with the inside-history features.
 
-    Tables are added in a fixed order; after each addition, columns whose null
-    share is strictly above ``threshold_pct`` in train or in test are dropped from
-    both (key and label excepted) and never come back.  Feature tables are written
-    once, so each pruning pass reads Parquet and not the raw histories.
+    Columns whose null share is strictly above ``threshold_pct`` in train or in test
+    are dropped from both (key and label excepted).  A join on the applicant never
+    changes the null share of a column from another table, so every feature table is
+    judged by itself, against the applicants' ids alone, and joined once.
     """
     train, test = tb.applicants(spark, folder)
     previous = tb.read_table(spark, folder, tb.PREVIOUS_APPLICATION)
-    steps = [
-        ("previous_numeric", lambda: previous_numeric_features(previous)),
-        ("previous_categorical", lambda: previous_categorical_features(previous)),
-        ("cash", lambda: cash_features(tb.read_table(spark, folder, tb.POS_CASH_BALANCE))),
-        ("credit", lambda: credit_features(tb.read_table(spark, folder, tb.CREDIT_CARD_BALANCE))),
-        ("installments", lambda: installments_features(tb.read_table(spark, folder, tb.INSTALLMENTS_PAYMENTS))),
-    ]
-    train_w, test_w = train, test
-    kept: list[str] = []
-    first = True
-    for name, build in steps:
-        feats = write_table(build(), run, name)
-        new = feature_names(feats)
-        train_w = train_w.join(feats, KEY, "left")
-        test_w = test_w.join(feats, KEY, "left")
-        check = new + ([c for c in train.columns if c not in (KEY, tb.LABEL)] if first else [])
-        first = False
-        drop = set(columns_over_null_share(train_w, test_w, check, threshold_pct))
-        kept += [c for c in new if c not in drop]
-        train_w = train_w.drop(*[c for c in drop if c in train_w.columns])
-        test_w = test_w.drop(*[c for c in drop if c in test_w.columns])
-    train_w = write_table(train_w, run, "internal_train")
-    test_w = write_table(test_w, run, "internal_test")
-    return train_w, test_w, kept
+    steps = {
+        "previous_numeric": lambda: previous_numeric_features(previous),
+        "previous_categorical": lambda: previous_categorical_features(previous),
+        "cash": lambda: cash_features(tb.read_table(spark, folder, tb.POS_CASH_BALANCE)),
+        "credit": lambda: credit_features(tb.read_table(spark, folder, tb.CREDIT_CARD_BALANCE)),
+        "installments": lambda: installments_features(tb.read_table(spark, folder, tb.INSTALLMENTS_PAYMENTS)),
+    }
+    ids = train.select(KEY, F.lit("train").alias("__split")).unionByName(test.select(KEY, F.lit("test").alias("__split")))
+    applicants = {r["__split"]: r["count"] for r in ids.groupBy("__split").count().collect()}
+
+    def often_filled(name: str) -> DataFrame:
+        feats = write_table(steps[name](), run, name)
+        return feats.drop(*mostly_missing(ids.join(feats, KEY), "__split", applicants, feature_names(feats), threshold_pct))
+
+    feats = side_by_side({name: (lambda name=name: often_filled(name)) for name in steps})
+    own = columns_over_null_share(train, test, [c for c in train.columns if c not in (KEY, tb.LABEL)], threshold_pct)
+    tables = list(feats.values())
+    train_w = write_table(attach(train.drop(*own), tables), run, "internal_train")
+    test_w = write_table(attach(test.drop(*own), tables), run, "internal_test")
+    return train_w, test_w, [c for f in tables for c in feature_names(f)]
 
 
 def internal_history_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -311,6 +311,38 @@ def drop_collinear_wide_features(spark: SparkSession, folder: str, threshold: fl
     return drops.select(label[F.col("feature")].alias("feature"), label[F.col("partner")].alias("partner"), "abs_corr")
 
 
+#: Histories with the column that holds a row's time before the application, and how far the last year reaches.
+BEHAVIOUR_TABLES = {
+    tb.POS_CASH_BALANCE: ("MONTHS_BALANCE", -12),
+    tb.CREDIT_CARD_BALANCE: ("MONTHS_BALANCE", -12),
+    tb.INSTALLMENTS_PAYMENTS: ("DAYS_INSTALMENT", -365),
+}
+
+
+def behaviour_change_by_client(spark: SparkSession, folder: str) -> DataFrame:
+    """Each applicant's loan behaviour in the last year beside the time before.
+
+    Rows dated after the application are not known when it is judged and are left out."""
+    parts = []
+    for table, (time, year) in BEHAVIOUR_TABLES.items():
+        rows = tb.read_table(spark, folder, table).where(F.col(time) <= 0)
+        columns = numeric_columns(rows, exclude=(time,))
+        parts.append(means_by_period(rows, KEY, columns, {"recent": F.col(time) >= year, "earlier": F.col(time) < year}).withColumn("table", F.lit(table)))
+    changes = reduce(DataFrame.unionByName, parts)
+    return changes.select(KEY, "table", "column_name", "recent_count", "earlier_count", "recent_mean", "earlier_mean")
+
+
+def loan_status_migration(spark: SparkSession, folder: str) -> DataFrame:
+    """How outside loans move between payment states from month to month, and where that leads within a year.
+
+    Of several states in one month an unknown one gives way to the others."""
+    balance = tb.read_table(spark, folder, tb.BUREAU_BALANCE)
+    known = F.struct(F.col("STATUS") != "NA", F.col("STATUS"))
+    return state_migration(balance, tb.BUREAU_KEY, "MONTHS_BALANCE", "STATUS", known, steps=12).select(
+        "from_status", "to_status", "moves", "share", F.col("share_later").alias("share_after_12")
+    )
+
+
 def repayment_record_by_client(spark: SparkSession, folder: str) -> DataFrame:
     """How late and how incompletely each applicant paid the instalments of earlier loans.
 

@@ -89,3 +89,47 @@ SELECT SK_ID_CURR, count(*) AS instalments, count(*) FILTER (dated > 0 AND late
        round(coalesce(sum(AMT_INSTALMENT - paid) FILTER (AMT_INSTALMENT > paid), 0), 3) AS amount_missing
 FROM i GROUP BY SK_ID_CURR
 """
+
+_CHANGE = """
+SELECT SK_ID_CURR, '{table}' AS "table", column_name,
+       count(v) FILTER (t >= {year}) AS recent_count, count(v) FILTER (t < {year}) AS earlier_count,
+       avg(v) FILTER (t >= {year}) AS recent_mean, avg(v) FILTER (t < {year}) AS earlier_mean
+FROM (FROM (SELECT SK_ID_CURR, {time} AS t, {casts} FROM {table} WHERE {time} <= 0)
+      UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(* EXCLUDE (SK_ID_CURR, t)))))
+GROUP BY SK_ID_CURR, column_name
+"""
+CASH_NUMERIC = ["CNT_INSTALMENT", "CNT_INSTALMENT_FUTURE", "SK_DPD", "SK_DPD_DEF"]
+CARD_NUMERIC = [
+    "AMT_BALANCE", "AMT_CREDIT_LIMIT_ACTUAL", "AMT_DRAWINGS_ATM_CURRENT", "AMT_DRAWINGS_CURRENT", "AMT_INST_MIN_REGULARITY",
+    "AMT_PAYMENT_CURRENT", "AMT_PAYMENT_TOTAL_CURRENT", "AMT_RECEIVABLE_PRINCIPAL", "AMT_TOTAL_RECEIVABLE",
+    "CNT_DRAWINGS_ATM_CURRENT", "CNT_DRAWINGS_CURRENT", "SK_DPD", "SK_DPD_DEF",
+]
+BEHAVIOUR_CHANGE_BY_CLIENT_SQL = " UNION ALL ".join([
+    _CHANGE.format(table="pos_cash_balance", time="MONTHS_BALANCE", year=-12, casts=_casts(CASH_NUMERIC)),
+    _CHANGE.format(table="credit_card_balance", time="MONTHS_BALANCE", year=-12, casts=_casts(CARD_NUMERIC)),
+    _CHANGE.format(
+        table="installments_payments", time="DAYS_INSTALMENT", year=-365,
+        casts=_casts([c for c in INSTALLMENTS_NUMERIC if c != "DAYS_INSTALMENT"]),
+    ),
+])
+
+LOAN_STATUS_MIGRATION_SQL = """
+WITH RECURSIVE months AS (
+    SELECT SK_ID_BUREAU AS loan, MONTHS_BALANCE AS m, coalesce(max(STATUS) FILTER (STATUS <> 'NA'), 'NA') AS s
+    FROM bureau_balance GROUP BY ALL),
+moved AS (SELECT a.s AS f, b.s AS t, count(*) AS n FROM months a JOIN months b ON a.loan = b.loan AND b.m = a.m + 1 GROUP BY ALL),
+states AS (SELECT DISTINCT s FROM months),
+p AS (
+    SELECT f.s AS f, t.s AS t, coalesce(n, 0) AS n,
+           CASE WHEN sum(n) OVER (PARTITION BY f.s) > 0 THEN coalesce(n, 0) / sum(n) OVER (PARTITION BY f.s)
+                ELSE (f.s = t.s)::INT::DOUBLE END AS share
+    FROM states f CROSS JOIN states t LEFT JOIN moved ON moved.f = f.s AND moved.t = t.s),
+later AS (
+    SELECT 1 AS step, f, t, share FROM p
+    UNION ALL
+    SELECT step, f, t, sum(share) FROM (
+        SELECT later.step + 1 AS step, later.f AS f, p.t AS t, later.share * p.share AS share FROM later JOIN p ON later.t = p.f WHERE later.step < 12)
+    GROUP BY step, f, t)
+SELECT p.f AS from_status, p.t AS to_status, n AS moves, p.share, later.share AS share_after_12
+FROM p JOIN later ON later.f = p.f AND later.t = p.t AND step = 12
+"""

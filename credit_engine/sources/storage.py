@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -71,3 +72,10 @@ def output_for(spark: SparkSession, job: str, tables: list[str], build: Callable
     build(folder)
     spark.createDataFrame([(folder,)], "folder string").write.mode("append").parquet(known)
     return folder
+
+
+def side_by_side(tasks: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+    """Run independent jobs at the same time, so that one's last tasks don't leave the cluster idle."""
+    with ThreadPoolExecutor(len(tasks)) as pool:
+        running = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: task.result() for name, task in running.items()}

@@ -19,6 +19,8 @@ CASES = {
     "installments_by_client_unweighted": (
         history.installments_by_client_unweighted, history_sql.INSTALLMENTS_BY_CLIENT_UNWEIGHTED_SQL),
     "repayment_record_by_client": (history.repayment_record_by_client, history_sql.REPAYMENT_RECORD_BY_CLIENT_SQL),
+    "behaviour_change_by_client": (history.behaviour_change_by_client, history_sql.BEHAVIOUR_CHANGE_BY_CLIENT_SQL),
+    "loan_status_migration": (history.loan_status_migration, history_sql.LOAN_STATUS_MIGRATION_SQL),
     "class_balance": (profiling.class_balance, profiling_sql.CLASS_BALANCE_SQL),
     "all_applicants": (profiling.all_applicants, profiling_sql.ALL_APPLICANTS_SQL),
     "applicant_prefix_sample": (profiling.applicant_prefix_sample, profiling_sql.APPLICANT_PREFIX_SAMPLE_SQL),
