@@ -2,9 +2,11 @@
 
 import math
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from credit_engine.operators import sampling as sp
+from credit_engine.operators import smote
 from credit_engine.operators.ordering import hash_positions
 
 
@@ -50,3 +52,27 @@ def test_undersample_when_positives_are_the_majority(spark):
     df = spark.createDataFrame([(i, 1) for i in range(30)] + [(100 + i, 0) for i in range(10)], "k long, y int")
     counts = {r.y: r["count"] for r in sp.undersample(df, "k", "y").groupBy("y").count().collect()}
     assert counts == {0: 10, 1: 10}
+
+
+def test_neighbours_are_exact_and_only_near_cells_are_searched(spark, monkeypatch):
+    # made-up points: a cloud, 200 equal ones, and a grid on which many distances tie
+    draw = np.random.default_rng(0)
+    points = np.concatenate([draw.normal(size=(1200, 3)) * [100, 50, 1], np.tile([[1.0, 2, 3]], (200, 1)), draw.integers(0, 4, (200, 3))])
+    monkeypatch.setattr(smote, "ROWS_PER_CELL", 50)
+    df = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "k long, x array<double>")
+    got = {(r.k, r["rank"]): (r.distance, r.neighbour) for r in smote.nearest_neighbours(df, "k", "x", 5).collect()}
+    for i, p in enumerate(points):
+        far = np.sqrt(sum((points[:, d] - p[d]) ** 2 for d in range(3)))
+        far[i] = np.inf
+        assert [got[i, rank] for rank in range(1, 6)] == [(far[j], j) for j in np.lexsort((np.arange(len(points)), far))[:5]]
+    assert len(got) == 5 * len(points)
+
+    cells = smote.Cells.fitted(points[:1200], 5)
+    searched, _ = cells.within(points[:1200], np.full(1200, 5.0))
+    assert len(searched) < 1200 * 32 / 4
+
+
+def test_neighbours_of_few_rows(spark):
+    df = spark.createDataFrame([(1, [0.0]), (2, [3.0])], "k long, x array<double>")
+    assert {tuple(r) for r in smote.nearest_neighbours(df, "k", "x", 5).collect()} == {(1, 2, 1, 3.0), (2, 1, 1, 3.0)}
+    assert smote.nearest_neighbours(df.limit(1), "k", "x", 5).count() == 0
