@@ -7,6 +7,7 @@ from datetime import timedelta
 import pandas as pd
 from pyspark.sql import functions as F
 
+from credit_engine.plans import streaming_jobs
 from credit_engine.plans.modelling import Bundle, build_bundle
 from credit_engine.plans.scoring import score_parsed
 from credit_engine.sources import requests as rq
@@ -48,6 +49,17 @@ def test_stream_restart_is_exactly_once(spark, small_dir):
     assert got.where(F.col("request_id") == rows[0].request_id).first().received_at == early["received_at"]
 
 
+def test_requests_in_one_file_or_in_a_folder_of_files(spark, small_dir, tmp_path, monkeypatch):
+    build_bundle(spark, small_dir, f"{tmp_path}/bundle", trees=2, for_requests=True)
+    monkeypatch.setattr(streaming_jobs, "bundle_for", lambda *_, **__: f"{tmp_path}/bundle")
+    requests = spark.read.parquet(f"{small_dir}/scoring_requests.parquet")
+    requests.repartition(3).write.parquet(f"{tmp_path}/tables/scoring_requests.parquet")
+    spark.read.parquet(f"{small_dir}/application_test.parquet").write.parquet(f"{tmp_path}/tables/application_test.parquet")
+    file, folder = (streaming_jobs.scoring_request_stream(spark, of) for of in (small_dir, f"{tmp_path}/tables"))
+    assert file.count() == folder.count() == requests.select("request_id").distinct().count()
+    assert file.exceptAll(folder).count() == 0
+
+
 def test_gender_and_education_reach_the_model(spark, small_dir, tmp_path):
     """In these applications, made up for the test, only women with higher education default."""
     train = spark.read.parquet(f"{small_dir}/application_train.parquet")
