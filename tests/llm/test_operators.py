@@ -6,6 +6,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -143,7 +144,6 @@ def test_ids_from_remembered_words_equal_those_of_whole_texts(spark, data_dir, o
 
 
 def test_hilbert_curve_moves_one_step_at_a_time():
-    import numpy as np
 
     places = np.stack(np.meshgrid(*[np.arange(8)] * 3), axis=-1).reshape(-1, 3)
     keys = packing.hilbert_keys(places, bits=3)
@@ -250,6 +250,27 @@ def test_leaks_agree_with_a_plain_search(spark, data_dir, odd_docs):
     assert len(got) < 2 * len(want)
 
 
+def test_every_document_shapes_the_latent_space(spark, monkeypatch):
+    seen, latent_space = [], leakage.latent_space
+    monkeypatch.setattr(leakage, "latent_space", lambda texts, weights: seen.append(texts.count()) or latent_space(texts, weights))
+    docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("some words about "), F.col("id")).alias("text"))
+    leakage.find_leaks(docs, spark.createDataFrame([(1, "a passage")], "item_id long, text string"))
+    assert seen == [30_000]
+
+
+def test_latent_product_equals_that_of_the_windows():
+    draw = np.random.default_rng(5)
+    texts = [draw.integers(0, leakage.FEATURES, n).astype(np.uint16) for n in (1, 20, 21, 40, 41, 60, 61, 333)]
+    guess = draw.standard_normal((3, leakage.FEATURES)).astype(np.float32)
+    got, want = np.zeros((2, 3, leakage.FEATURES))
+    leakage._add_product(got, texts, guess)
+    for text in texts:
+        for at in range(0, max(len(text) - leakage.WINDOW + leakage.STEP, 1), leakage.STEP):
+            window = text[at : at + leakage.WINDOW]
+            np.add.at(want.T, window, guess[:, window].sum(axis=1))
+    assert np.allclose(got, want, atol=1e-4)
+
+
 def test_empty_tables(spark, odd_docs):
     none = odd_docs.limit(0)
     items = spark.createDataFrame([], "item_id long, text string")
