@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from credit_engine.operators.evaluation import outcomes_by_group, quantile_calibration
 from credit_engine.operators.migration import state_migration
 from credit_engine.plans.comparison import FILLED, WITH_GAPS, training_rows
+from credit_engine.plans.modelling import split_train
 
 SCORES = "model string, score double, label int"
 
@@ -49,6 +50,14 @@ def test_rows_of_every_variant(spark):
     assert rows[rows.TARGET == 1].trees_weighted.max() == pytest.approx(20 / 3)
 
 
+def test_split_is_stored(spark, small_dir, capsys):
+    fit, hold, _ = split_train(spark, small_dir)
+    capsys.readouterr()
+    fit.join(hold, "SK_ID_CURR").explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Join") == 1 and "Window" not in plan
+
+
 def test_migration_of_states(spark):
     rows = [(1, -2, "D0"), (1, -1, "D1"), (1, 0, "D0"), (1, 0, "D0"), (2, -5, "D1"), (2, -3, "D0"), (3, 0, "NA"), (3, 0, "CL"), (None, 0, "D0"), (3, None, "X")]
     states = spark.createDataFrame(rows, "loan long, month int, state string")
