@@ -58,6 +58,15 @@ def test_split_is_stored(spark, small_dir, capsys):
     assert plan.count("Join") == 1 and "Window" not in plan
 
 
+def test_synthetic_rows_are_stored(spark, capsys):
+    """Made-up applicants: 60 repaid, 6 defaulted."""
+    fit = spark.createDataFrame([(i, int(i < 6), float(i % 7)) for i in range(66)], "SK_ID_CURR long, TARGET int, x double")
+    rows = training_rows(fit, fit, ["x"])
+    capsys.readouterr()
+    rows.explain()
+    assert "InMemoryTableScan" not in capsys.readouterr().out
+
+
 def test_migration_of_states(spark):
     rows = [(1, -2, "D0"), (1, -1, "D1"), (1, 0, "D0"), (1, 0, "D0"), (2, -5, "D1"), (2, -3, "D0"), (3, 0, "NA"), (3, 0, "CL"), (None, 0, "D0"), (3, None, "X")]
     states = spark.createDataFrame(rows, "loan long, month int, state string")
