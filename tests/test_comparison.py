@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from credit_engine.operators.evaluation import outcomes_by_group, quantile_calibration
 from credit_engine.operators.migration import state_migration
 from credit_engine.plans.comparison import FILLED, WITH_GAPS, training_rows
-from credit_engine.plans.modelling import split_train
+from credit_engine.plans.modelling import _cv_log_loss, split_train
 
 SCORES = "model string, score double, label int"
 
@@ -67,6 +67,17 @@ def test_synthetic_rows_are_stored(spark, capsys):
     assert "InMemoryTableScan" not in capsys.readouterr().out
 
 
+def test_cross_validation_reads_the_given_folds(spark):
+    """Invented rows; a fold's score is the share of defaults in the other one."""
+    rows = spark.createDataFrame([(i, int(i in (3, 5, 6, 7)), i // 4) for i in range(8)], "SK_ID_CURR long, TARGET int, fold int")
+
+    def fit(others):
+        share = others.agg(F.avg("TARGET")).first()[0]
+        return lambda held, keep: held.select(*keep, F.lit(share).alias("score"))
+
+    assert _cv_log_loss(rows, fit, 2) == pytest.approx(-(3 * np.log(0.25) + np.log(0.75)) / 4)
+
+
 def test_migration_of_states(spark):
     rows = [(1, -2, "D0"), (1, -1, "D1"), (1, 0, "D0"), (1, 0, "D0"), (2, -5, "D1"), (2, -3, "D0"), (3, 0, "NA"), (3, 0, "CL"), (None, 0, "D0"), (3, None, "X")]
     states = spark.createDataFrame(rows, "loan long, month int, state string")
