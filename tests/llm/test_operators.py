@@ -7,6 +7,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -68,6 +69,21 @@ def test_groups_agree_with_all_pairs(spark, data_dir, odd_docs, words, percent):
     assert Counter(map(tuple, got)) == want
 
 
+def test_block_hashes_are_matched_in_parts():
+    rng = np.random.default_rng(1)
+    texts = [" ".join(map(str, rng.integers(0, 10**6, n))) for n in (40, 400, 4000)]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts)], ["text"])
+    parts = []
+    for part in range(similarity.HASH_PARTS):
+        (found,) = similarity._signatures(5, 80, part)(iter([batch]))
+        parts.append(set(zip(*(found.column(c).to_pylist() for c in ("block", "node")))))
+    every = set.union(*parts)
+    assert sum(map(len, parts)) == len(every) and max(map(len, parts)) < 0.6 * len(every)
+    sets = [similarity.shingles(similarity.word_hashes(np.frombuffer(text.encode(), np.uint8)), 5) for text in texts]
+    wanted = [np.concatenate(similarity._block_hashes(s, *of)) for s in sets for of in similarity.blocks_by_size(len(s), 80)]
+    assert {block for block, _ in every} == set(np.concatenate(wanted).view(np.int64).tolist())
+
+
 def test_rule_counts(spark, small_dir, odd_docs):
     docs = sample(spark, small_dir, odd_docs)
     want = Counter()
